@@ -60,3 +60,32 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``staffcast`` importable in Python workers, once per session.
+
+    Functions used in pandas UDFs are pickled by reference, so the workers
+    must be able to import the package. The package is zipped and handed to
+    ``SparkContext.addPyFile``, the programmatic form of ``--py-files``.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    import staffcast
+
+    sc = spark.sparkContext
+    if getattr(sc, "_staffcast_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(staffcast.__file__))
+    fd, archive = tempfile.mkstemp(prefix="staffcast-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    sc._staffcast_shipped = True
