@@ -406,3 +406,18 @@ UNION ALL SELECT brand, date, 'volume', volume FROM f
 UNION ALL SELECT brand, date, 'lag_volume_2024', lag_volume_2024 FROM f
 UNION ALL SELECT brand, date, 'lag_volume_2023', lag_volume_2023 FROM f
 """
+
+
+def publish_forecast_snapshot(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Write the adjusted forecast as this month's snapshot for its channel and return that snapshot.
+
+    Snapshots live below the session's shared folder (``spark.checkpoint.dir``)
+    in ``forecast_snapshots``; a rerun in the same month replaces the month's
+    partition and leaves earlier months alone.
+    """
+    from staffcast.session import shared_dir
+    from staffcast.sources.snapshots import publish_snapshot, read_snapshot
+
+    root = f"{shared_dir(spark)}/forecast_snapshots"
+    label = publish_snapshot(volume_forecast(spark, data_dir), root, as_of or dt.date.today())
+    return read_snapshot(spark, root, label, "voice")

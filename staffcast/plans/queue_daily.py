@@ -306,3 +306,37 @@ SELECT interaction_date, strftime(interaction_date, '%A') AS weekday,
             WHEN dayofweek(interaction_date) = 6 THEN '18:00:00' END AS close
 FROM (SELECT DISTINCT interaction_date FROM ({QUEUE_DAILY_VOLUME_SQL}))
 """
+
+QUEUE_PRIOR_YEAR_COMPARISON_SQL = f"""
+WITH v AS (
+  SELECT continent, country, brand, interaction_date, SUM(calls_offered_adjusted) AS volume
+  FROM ({QUEUE_DAILY_VOLUME_SQL}) GROUP BY ALL
+),
+a AS (
+  SELECT v.*, CAST(y AS INTEGER) AS years_back,
+         CASE WHEN day(CAST(interaction_date - to_years(CAST(y AS INTEGER)) AS DATE)) = day(interaction_date)
+              THEN CAST(interaction_date - to_years(CAST(y AS INTEGER)) AS DATE) END AS base
+  FROM v, range(1, 8) t(y)
+),
+l AS (
+  SELECT a.continent, a.country, a.brand, a.interaction_date, a.volume, a.years_back, p.volume AS lag
+  FROM a LEFT JOIN v p
+    ON p.continent IS NOT DISTINCT FROM a.continent AND p.country IS NOT DISTINCT FROM a.country
+   AND p.brand IS NOT DISTINCT FROM a.brand
+   AND p.interaction_date = CAST(a.base + CAST(((dayofweek(a.interaction_date) - dayofweek(a.base)) % 7 + 7) % 7 AS INTEGER) AS DATE)
+),
+w AS (
+  SELECT continent, country, brand, interaction_date, ANY_VALUE(volume) AS volume,
+         MAX(lag) FILTER (WHERE years_back = 1) AS l1, MAX(lag) FILTER (WHERE years_back = 2) AS l2,
+         MAX(lag) FILTER (WHERE years_back = 3) AS l3, MAX(lag) FILTER (WHERE years_back = 4) AS l4,
+         MAX(lag) FILTER (WHERE years_back = 5) AS l5, MAX(lag) FILTER (WHERE years_back = 6) AS l6,
+         MAX(lag) FILTER (WHERE years_back = 7) AS l7
+  FROM l GROUP BY ALL
+)
+SELECT continent, country, brand, interaction_date, volume,
+  COALESCE(l1, LAG(l1) OVER o) AS lag_volume_2024, COALESCE(l2, LAG(l2) OVER o) AS lag_volume_2023,
+  COALESCE(l3, LAG(l3) OVER o) AS lag_volume_2022, COALESCE(l4, LAG(l4) OVER o) AS lag_volume_2021,
+  COALESCE(l5, LAG(l5) OVER o) AS lag_volume_2020, COALESCE(l6, LAG(l6) OVER o) AS lag_volume_2019,
+  COALESCE(l7, LAG(l7) OVER o) AS lag_volume_2018
+FROM w WINDOW o AS (PARTITION BY continent, country, brand ORDER BY interaction_date)
+"""

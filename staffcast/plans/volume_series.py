@@ -31,10 +31,13 @@ HOLDOUT_MONTHS = 2
 # Library functions over DataFrames
 
 
-def typed_volume(raw: DataFrame, start: dt.date = HISTORY_START) -> DataFrame:
-    """Workbook rows with a parsed date on or after ``start``; rows whose date does not parse are dropped."""
+def typed_volume(raw: DataFrame, start: dt.date = HISTORY_START, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Workbook rows with a parsed date on or after ``start``; rows whose date does not parse are dropped.
+
+    NaN volumes become NULL. ``keep`` names extra columns to carry along.
+    """
     volume = F.when(~F.isnan("volume"), F.col("volume"))
-    parsed = raw.select(parse_day_text(F.col("date")).alias("date"), F.col(GROUP), volume.alias("volume"))
+    parsed = raw.select(parse_day_text(F.col("date")).alias("date"), F.col(GROUP), volume.alias("volume"), *keep)
     return parsed.where(F.col("date") >= F.lit(start))
 
 
@@ -339,3 +342,13 @@ ATTACH_DAILY_DRIVER_SQL = f"""
 SELECT s.Staff_group, s.date, s.volume, u.united_states AS units
 FROM ({DAILY_VOLUME_SERIES_SQL}) s LEFT JOIN country_units u ON u.date = s.date
 """
+
+
+def clean_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outliers and gaps replaced within each staff group and weekday series, in two passes."""
+    from staffcast.operators.cleaning import clean_series
+
+    series = with_weekday(daily_volume_series(spark, data_dir).select(GROUP, "date", "volume"))
+    return clean_series(series, [GROUP, "weekday"], "date", "volume").select(
+        GROUP, "date", "weekday", "volume", "cleaned", "is_outlier"
+    )
