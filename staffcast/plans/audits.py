@@ -86,24 +86,35 @@ def late_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def restated_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agent-queue intervals exported in several files with different incoming counts.
 
-    The first and last incoming values come from ordering structs, so one
-    aggregation finds them: the earliest (latest) write time wins, and among
-    rows written at that time the largest non-NULL count.
+    Two plain aggregations replace distinct counts (which Spark would run by
+    tripling the rows): the first reduces rows per interval and file, the
+    second per interval, where the number of files is then a row count and
+    "two distinct incoming values" is a min/max and NULL test. Ordering
+    structs carry the first and last incoming value: the earliest (latest)
+    write time wins, and among rows written at that time the largest non-NULL
+    count.
     """
     exports = read_table(spark, data_dir, "queue_exports").where(F.col("startinterval").isNotNull())
     inc = F.col("contacts_incoming")
-    first = F.min(F.struct(F.col("file_modified_at"), inc.isNull(), -inc, inc.alias("v")))
-    last = F.max(F.struct(F.col("file_modified_at"), inc.isNotNull(), inc.alias("v")))
-    per_key = exports.groupBy("queue", "agent_id", "startinterval").agg(
-        F.count_distinct("source_file").alias("files"),
-        (F.count_distinct(inc) + F.max(inc.isNull().cast("int"))).alias("_values"),
-        first.alias("_first"),
-        last.alias("_last"),
+    key = ["queue", "agent_id", "startinterval"]
+    per_file = exports.groupBy(*key, "source_file").agg(
+        F.min(inc).alias("_lo"),
+        F.max(inc).alias("_hi"),
+        F.max(inc.isNull()).alias("_null"),
+        F.min(F.struct(F.col("file_modified_at"), inc.isNull(), -inc, inc.alias("v"))).alias("_first"),
+        F.max(F.struct(F.col("file_modified_at"), inc.isNotNull(), inc.alias("v"))).alias("_last"),
     )
-    return per_key.where((F.col("files") >= 2) & (F.col("_values") >= 2)).select(
-        "queue",
-        "agent_id",
-        "startinterval",
+    per_key = per_file.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.min("_lo").alias("_lo"),
+        F.max("_hi").alias("_hi"),
+        F.max("_null").alias("_null"),
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+    )
+    several_values = (F.col("_lo") < F.col("_hi")) | (F.col("_null") & F.col("_lo").isNotNull())
+    return per_key.where((F.col("files") >= 2) & several_values).select(
+        *key,
         "files",
         F.col("_first.v").alias("first_incoming"),
         F.col("_last.v").alias("last_incoming"),
