@@ -340,3 +340,27 @@ SELECT continent, country, brand, interaction_date, volume,
   COALESCE(l7, LAG(l7) OVER o) AS lag_volume_2018
 FROM w WINDOW o AS (PARTITION BY continent, country, brand ORDER BY interaction_date)
 """
+
+
+def daily_extract_from_folder(
+    spark: SparkSession,
+    export_folder: str,
+    mapping: DataFrame,
+    directory: DataFrame,
+    output_path: str | None = None,
+) -> DataFrame:
+    """The daily load from a folder of raw CSV exports.
+
+    Every ``.csv`` file is read with its own header and tagged with its file
+    name; headers are renamed by ``mapping`` and only active columns are kept
+    (a missing active column fails the load); the gap-free daily table is
+    built and, with ``output_path``, its seven columns replace the previous extract.
+    """
+    from staffcast.sources.csv_folder import scan_csv_folder
+    from staffcast.sources.exports import EXPORT_SCHEMA
+
+    raw = scan_csv_folder(spark, export_folder, EXPORT_SCHEMA)
+    daily = daily_volume_table(conform_exports(raw, ColumnMapping.from_table(mapping)), directory)
+    if output_path is not None:
+        write_daily_extract(daily, output_path)
+    return daily

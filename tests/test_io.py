@@ -173,3 +173,47 @@ def test_stream_resumes_without_losing_or_repeating_files(spark, scratch_dir):
     assert _rows(stream.result()) == expected
     files = {(r["category"], r["interaction_date"]): r["files"] for r in stream.result().collect()}
     assert files[("Support", D(2025, 1, 1))] == 2
+
+
+def test_daily_load_from_csv_folder_writes_and_replaces_extract(spark, scratch_dir):
+    from staffcast.plans.queue_daily import daily_extract_from_folder
+
+    folder = os.path.join(scratch_dir, "exports")
+    os.makedirs(folder)
+    # made-up export files, the second with its columns in another order
+    _write(
+        os.path.join(folder, "site a 2025-01-01.csv"),
+        "queue,startinterval,contacts_incoming,contacts_handled_incoming,contacts_abandoned_in_30_seconds,service_level_60_seconds\n"
+        "1,2025-01-01 09:00:00,10,7,2,80%\n",
+    )
+    _write(
+        os.path.join(folder, "site a 2025-01-03.csv"),
+        "service_level_60_seconds,contacts_abandoned_in_30_seconds,contacts_handled_incoming,contacts_incoming,startinterval,queue\n"
+        "n/a,,,4,2025-01-03 10:00:00,2\n",
+    )
+    mapping = spark.createDataFrame(
+        [
+            ("queue", "queue", "Yes"),
+            ("interaction_date", "interaction_date", "Yes"),
+            ("contacts_incoming", "calls_incoming", "Yes"),
+            ("contacts_handled_incoming", "calls_handled_inbound", "Yes"),
+            ("contacts_abandoned_in_30_seconds", "calls_abandoned_30s", "Yes"),
+            ("service_level_60_seconds", "service_level", "Yes"),
+        ],
+        "original string, new string, active string",
+    )
+    directory = spark.createDataFrame(DIRECTORY, DIRECTORY_DDL)
+    out = os.path.join(scratch_dir, "extract")
+    daily_extract_from_folder(spark, folder, mapping, directory, out)
+    daily_extract_from_folder(spark, folder, mapping, directory, out)
+    got = sorted((r["interaction_date"], r["category"], r["calls_offered_adjusted"]) for r in spark.read.parquet(out).collect())
+    assert got == [
+        (D(2025, 1, 1), "Billing", 0.0), (D(2025, 1, 1), "Support", 8.0),
+        (D(2025, 1, 2), "Billing", 0.0), (D(2025, 1, 2), "Support", 0.0),
+        (D(2025, 1, 3), "Billing", 4.0), (D(2025, 1, 3), "Support", 0.0),
+    ]
+    broken = mapping.union(spark.createDataFrame([("missing_header", "missing_metric", "Yes")], mapping.schema))
+    import pytest
+
+    with pytest.raises(ValueError, match="missing_metric"):
+        daily_extract_from_folder(spark, folder, broken, directory)
