@@ -29,6 +29,7 @@ from staffcast.operators.conform import (
     conform_exports,
     numeric_columns,
 )
+from staffcast.operators.columns import sort_hierarchy
 from staffcast.operators.hierarchy import HIERARCHY, attach_hierarchy
 from staffcast.operators.rollups import complete_calendar, date_bounds, sum_by
 from staffcast.operators.timeseries import prior_year_lags
@@ -71,8 +72,13 @@ def daily_volume_table(conformed: DataFrame, directory: DataFrame, channel: str
 
 
 def write_daily_extract(daily: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write the seven-column daily extract, replacing the previous one at ``path``."""
-    daily.select(*DAILY_EXTRACT_COLUMNS).write.mode("overwrite").format(fmt).option("header", True).save(path)
+    """Write the seven-column daily extract, replacing the previous one at ``path``.
+
+    Rows are ordered by hierarchy and day (NULLs last), the order planners read
+    it in; the table is one row per group and day, so the sort stays small.
+    """
+    ordered = sort_hierarchy(daily.select(*DAILY_EXTRACT_COLUMNS), [*HIERARCHY, INTERACTION_DATE])
+    ordered.write.mode("overwrite").format(fmt).option("header", True).save(path)
 
 
 def monthly_group_totals(daily: DataFrame, keys: tuple[str, ...] = ("continent", "country", "brand")) -> DataFrame:

@@ -243,3 +243,15 @@ def test_future_frame_counts_from_each_series_end(spark):
     fut = sorted((r["g"], r["date"]) for r in out.where("is_future").collect())
     assert fut == [("a", D(2025, 1, 4)), ("a", D(2025, 1, 5)), ("b", D(2025, 1, 3)), ("b", D(2025, 1, 4))]
     assert ts.future_frame(df, ["g"], "date", 0, ["volume"]).where("is_future").count() == 0
+
+
+def test_small_projections(spark):
+    from staffcast.operators.columns import lowercase_columns, sort_hierarchy, with_constants
+    from staffcast.operators.evaluation import residuals
+
+    df = spark.createDataFrame([("b", 2.0), (None, 1.0), ("a", 3.0)], "Brand string, Volume double")
+    out = sort_hierarchy(with_constants(lowercase_columns(df), channel="voice"), ["brand"])
+    assert out.columns == ["brand", "volume", "channel"]
+    assert [r["brand"] for r in out.collect()] == ["a", "b", None]
+    scored = spark.createDataFrame([(10.0, 12.0), (5.0, None)], "actual double, prediction double")
+    assert [r["residual"] for r in residuals(scored).collect()] == [-2.0, None]
