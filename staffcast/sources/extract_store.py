@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffcast.functions.dates import calendar_date
-from staffcast.functions.numeric import adjusted_offered
+from staffcast.functions.numeric import adjusted_offered_raw
 from staffcast.operators.conform import ADJUSTED, INTERACTION_DATE
 from staffcast.plans.queue_daily import daily_volume_table
 from staffcast.session import cut_lineage
@@ -30,8 +30,7 @@ INTERVAL_KEY = ("queue", "agent_id", "startinterval")
 
 def interval_rows(exports: DataFrame) -> DataFrame:
     """Export rows with an interval, their day and adjusted offered calls (NULL counts as 0)."""
-    c = lambda name: F.coalesce(F.col(name), F.lit(0.0))
-    adjusted = adjusted_offered(c("contacts_incoming"), c("contacts_abandoned_in_30_seconds"), c("contacts_handled_incoming"))
+    adjusted = adjusted_offered_raw()
     return exports.where(F.col("startinterval").isNotNull()).select(
         *INTERVAL_KEY,
         calendar_date(F.col("startinterval")).alias(INTERACTION_DATE),
@@ -55,6 +54,11 @@ def daily_extract_from_intervals(latest: DataFrame, directory: DataFrame) -> Dat
     return daily_volume_table(latest.select("queue", INTERACTION_DATE, ADJUSTED), directory)
 
 
+def _replace_days(df: DataFrame):
+    """A writer that replaces only the day partitions present in ``df``."""
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+
+
 class DailyExtractStore:
     """A merge-on-write daily extract kept under ``root``."""
 
@@ -95,14 +99,13 @@ class DailyExtractStore:
             fresh = newest_per_interval(known.unionByName(fresh))
         # Materialise the merged days before their partitions are overwritten.
         fresh = cut_lineage(fresh)
-        writer = lambda df: df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         # Range partitioning on (day, queue) keeps each task to a few adjacent
         # days, so few files per day, while a very busy day still spreads over tasks.
         ordered = fresh.repartitionByRange(INTERACTION_DATE, "queue")
-        writer(ordered).partitionBy(INTERACTION_DATE).parquet(self._path("intervals"))
+        _replace_days(ordered).partitionBy(INTERACTION_DATE).parquet(self._path("intervals"))
         per_queue_day = fresh.groupBy("queue", INTERACTION_DATE).agg(F.sum(ADJUSTED).alias(ADJUSTED))
         per_queue_day = per_queue_day.repartitionByRange(INTERACTION_DATE, "queue")
-        writer(per_queue_day).partitionBy(INTERACTION_DATE).parquet(self._path("queue_days"))
+        _replace_days(per_queue_day).partitionBy(INTERACTION_DATE).parquet(self._path("queue_days"))
         new_files.write.mode("append").parquet(self._path("files"))
         queue_days = self.spark.read.parquet(self._path("queue_days"))
         daily_extract_from_intervals(queue_days, directory).write.mode("overwrite").parquet(self._path("extract"))

@@ -95,7 +95,10 @@ def test_workbooks_first_sheet_by_header(spark, scratch_dir):
 
 def test_snapshot_rerun_in_same_month_replaces_only_that_month(spark, scratch_dir):
     root = os.path.join(scratch_dir, "snapshots")
-    df = lambda v: spark.createDataFrame([("voice", v)], "channel string, value double")
+
+    def df(v):
+        return spark.createDataFrame([("voice", v)], "channel string, value double")
+
     publish_snapshot(df(1.0), root, D(2025, 5, 3))
     publish_snapshot(df(2.0), root, D(2025, 6, 1))
     publish_snapshot(df(3.0), root, D(2025, 6, 28))
