@@ -66,9 +66,13 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``staffcast`` importable in Python workers, once per session.
 
     Functions used in pandas UDFs are pickled by reference, so the workers
-    must be able to import the package. The package is zipped and handed to
-    ``SparkContext.addPyFile``, the programmatic form of ``--py-files``.
+    must be able to import the package. The package is zipped in memory and
+    handed to ``SparkContext.addPyFile`` (the programmatic form of
+    ``--py-files``). The archive is written to the shared folder when one is
+    configured, else to a temporary file on the driver, as in local runs.
     """
+    import hashlib
+    import io
     import os
     import tempfile
     import zipfile
@@ -79,13 +83,28 @@ def ship_package(spark: SparkSession) -> None:
     if getattr(sc, "_staffcast_shipped", False):
         return
     pkg_dir = os.path.dirname(os.path.abspath(staffcast.__file__))
-    fd, archive = tempfile.mkstemp(prefix="staffcast-", suffix=".zip")
-    os.close(fd)
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _, files in os.walk(pkg_dir):
-            for name in files:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in sorted(os.walk(pkg_dir)):
+            for name in sorted(files):
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(archive)
+    data = buf.getvalue()
+    name = f"staffcast-{hashlib.sha1(data).hexdigest()[:16]}.zip"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if shared:
+        target = f"{shared.rstrip('/')}/_packages/{name}"
+        jvm = sc._jvm
+        path = jvm.org.apache.hadoop.fs.Path(target)
+        fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            out = fs.create(path, True)
+            out.write(bytearray(data))
+            out.close()
+    else:
+        fd, target = tempfile.mkstemp(prefix="staffcast-", suffix=".zip")
+        with os.fdopen(fd, "wb") as fh:
+            fh.write(data)
+    sc.addPyFile(target)
     sc._staffcast_shipped = True

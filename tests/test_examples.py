@@ -47,6 +47,7 @@ def _mapping(spark):
 
 
 def test_queue_rollup_worked_example(spark):
+    # made-up export rows: two mapped queues, one unmapped, one day without traffic
     exports = _exports(
         spark,
         [
