@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from staffcast.functions.dates import aligned_prior_date
 from staffcast.operators import timeseries as ts
 from staffcast.operators.adjust import UpliftRules, adjust
-from staffcast.operators.evaluation import METRIC_COLUMNS, mean_ensemble, naive_scale, pooled_accuracy, with_intervals
+from staffcast.operators.evaluation import (
+    METRIC_COLUMNS,
+    forecast_table,
+    mean_ensemble,
+    naive_scale,
+    pooled_accuracy,
+    with_intervals,
+)
 from staffcast.operators.forecasting import ENSEMBLE_MEMBERS, MODELS, ModelSettings, fit_model
 from staffcast.plans import volume_series as vs
 from staffcast.sources.tables import read_table
@@ -265,7 +272,7 @@ def volume_forecast(spark: SparkSession, data_dir: str, members: tuple[str, ...]
     split = split_panel(spark, data_dir)
     smoothed_actual = split.select(GROUP, "date", F.col("weekday_avg").alias("forecast"))
     future = ensemble_future(spark, data_dir, members).select(GROUP, "date", "forecast")
-    forecast = smoothed_actual.unionByName(future)
+    forecast = forecast_table(smoothed_actual, future, "ensemble").select(GROUP, "date", "forecast")
     rules = UpliftRules.from_table(read_table(spark, data_dir, "uplift_rules"), layers=(1, 2))
     return forecast_report(report_rows(spark, data_dir), forecast, rules)
 

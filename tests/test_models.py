@@ -85,3 +85,20 @@ def test_cleaning_flags_planted_spikes(spark):
     assert out.where(F.col("cleaned").isNull()).count() == 0
     for r in out.where(F.col("date").isin(list(spikes))).collect():
         assert r["cleaned"] < 2 * 1300
+
+
+def test_log_target_round_trips_to_volume_scale(spark, sf001, group_mean_mae):
+    from staffcast.operators.forecasting import ModelSettings
+
+    pred = forecast.holdout_forecast(spark, sf001, "additive", ModelSettings(log_target=True))
+    mae = pred.select(F.avg(F.abs(F.col("actual") - F.col("prediction")))).first()[0]
+    assert mae < group_mean_mae
+
+
+def test_forecast_table_stacks_actuals_and_predictions(spark):
+    from staffcast.operators.evaluation import forecast_table
+
+    actual = spark.createDataFrame([("g", dt.date(2025, 1, 1), 5.0)], "g string, date date, value double")
+    pred = spark.createDataFrame([("g", dt.date(2025, 1, 2), 6.0, 4.0)], "g string, date date, value double, lower double")
+    rows = sorted(tuple(r) for r in forecast_table(actual, pred, "gbt").select("key", "model", "date", "value", "lower").collect())
+    assert rows == [("actual", "actual", dt.date(2025, 1, 1), 5.0, None), ("prediction", "gbt", dt.date(2025, 1, 2), 6.0, 4.0)]
