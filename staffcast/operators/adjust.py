@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffcast.session import bounded_broadcast
+
 FLOOR_BELOW = 5.0
 MAX_RULES = 10_000
 
@@ -74,8 +76,16 @@ def adjust(value: Column, date: Column, rules: UpliftRules, below: float = FLOOR
 
 
 def with_holiday_factor(df: DataFrame, factors: DataFrame, keys: dict[str, str], value_col: str, out_col: str) -> DataFrame:
-    """Multiply ``value_col`` by the matching factor (NULL-safe keys); rows without one keep their value."""
-    f = factors.select(*[F.col(src).alias(f"_h_{dst}") for dst, src in keys.items()], F.col("Factor").alias("factor"))
+    """Multiply ``value_col`` by every matching factor row; rows without one keep their value.
+
+    ``keys`` maps columns of ``df`` to columns of ``factors``; they match
+    exactly with NULL equal to NULL. A key with two factor rows yields two
+    rows, and a factor of 0 closes the day. The factor table is broadcast
+    when its size is proven small.
+    """
+    f = bounded_broadcast(
+        factors.select(*[F.col(src).alias(f"_h_{dst}") for dst, src in keys.items()], F.col("Factor").alias("factor"))
+    )
     cond = [df[dst].eqNullSafe(f[f"_h_{dst}"]) for dst in keys]
     joined = df.join(f, cond, "left").drop(*[f"_h_{dst}" for dst in keys])
     return joined.withColumn(out_col, F.col(value_col) * F.coalesce(F.col("factor"), F.lit(1.0)))

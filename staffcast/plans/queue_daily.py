@@ -29,11 +29,11 @@ from staffcast.operators.conform import (
     conform_exports,
     numeric_columns,
 )
+from staffcast.operators.adjust import with_holiday_factor
 from staffcast.operators.columns import sort_hierarchy
 from staffcast.operators.hierarchy import HIERARCHY, attach_hierarchy
 from staffcast.operators.rollups import complete_calendar, date_bounds, sum_by
 from staffcast.operators.timeseries import prior_year_lags
-from staffcast.session import bounded_broadcast
 from staffcast.sources.tables import read_table
 
 DAILY_EXTRACT_COLUMNS = (INTERACTION_DATE, *HIERARCHY, "channel", ADJUSTED)
@@ -97,27 +97,12 @@ def monthly_group_totals(daily: DataFrame, keys: tuple[str, ...] = ("continent",
 def apply_holiday_factors(daily: DataFrame, factors: DataFrame) -> DataFrame:
     """Multiply each day's calls by the holiday factor of its continent, country and day.
 
-    Keys match exactly with NULL equal to NULL. A day with two factor rows
-    appears twice, which the conflict report flags before this is used.
+    A day with two factor rows appears twice, which the conflict report flags
+    before this is used.
     """
-    f = bounded_broadcast(
-        factors.select(
-            F.col("Continent").alias("_hc"), F.col("Country").alias("_hn"), F.col("Date").alias("_hd"), F.col("Factor").alias("factor")
-        )
-    )
-    cond = [
-        daily["continent"].eqNullSafe(f["_hc"]),
-        daily["country"].eqNullSafe(f["_hn"]),
-        daily[INTERACTION_DATE].eqNullSafe(f["_hd"]),
-    ]
-    joined = daily.join(f, cond, "left")
-    return joined.select(
-        *HIERARCHY,
-        INTERACTION_DATE,
-        ADJUSTED,
-        "factor",
-        F.when(F.col("factor").isNull(), F.col(ADJUSTED)).otherwise(F.col(ADJUSTED) * F.col("factor")).alias("adjusted"),
-    )
+    keys = {"continent": "Continent", "country": "Country", INTERACTION_DATE: "Date"}
+    out = with_holiday_factor(daily, factors, keys, ADJUSTED, "adjusted")
+    return out.select(*HIERARCHY, INTERACTION_DATE, ADJUSTED, "factor", "adjusted")
 
 
 def opening_hours(dates: DataFrame, date_col: str = INTERACTION_DATE) -> DataFrame:
