@@ -37,9 +37,15 @@ BASELINES = ("weekday_mean", "last_year")
 # Shared preparation
 
 
-def split_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smoothed history with its train/holdout tag, kept in memory for repeated use."""
-    split, _ = vs.split_history(vs.smoothed(vs.daily_volume_series(spark, data_dir)))
+def split_panel(spark: SparkSession, data_dir: str, leak_free: bool = False) -> DataFrame:
+    """Smoothed history with its train/holdout tag, kept in memory for repeated use.
+
+    With ``leak_free``, the two sides of the cutoff are smoothed separately.
+    """
+    series = vs.daily_volume_series(spark, data_dir)
+    split, cutoff = vs.split_history(vs.smoothed(series))
+    if leak_free and cutoff is not None:
+        split, _ = vs.split_history(vs.smoothed(series, separate_after=cutoff), cutoff=cutoff)
     return split.select(GROUP, "date", "weekday", "weekday_avg", "split").persist()
 
 
@@ -109,9 +115,11 @@ def baseline_ensemble_leaderboard(spark: SparkSession, data_dir: str) -> DataFra
 # Learned models
 
 
-def holdout_forecast(spark: SparkSession, data_dir: str, model: str, settings: ModelSettings | None = None) -> DataFrame:
+def holdout_forecast(
+    spark: SparkSession, data_dir: str, model: str, settings: ModelSettings | None = None, leak_free: bool = False
+) -> DataFrame:
     """Fit ``model`` on the training rows and predict every holdout row."""
-    split = split_panel(spark, data_dir)
+    split = split_panel(spark, data_dir, leak_free)
     train = split.where(F.col("split") == "train").select(GROUP, "date", "weekday_avg")
     fitted = fit_model(model, train, GROUP, "date", "weekday_avg", settings)
     pred = fitted.predict(_holdout(split).select(GROUP, "date", "actual"))

@@ -58,27 +58,48 @@ def with_weekday(series: DataFrame) -> DataFrame:
     return series.withColumn("weekday", weekday_number(F.col("date")))
 
 
-def interpolated(series: DataFrame) -> DataFrame:
-    """``filled``: volume interpolated within each group and weekday series, by row."""
-    return ts.interpolate_rows(with_weekday(series), [GROUP, "weekday"], "date", "volume", "filled")
+def interpolated(series: DataFrame, separate_after: dt.date | None = None) -> DataFrame:
+    """``filled``: volume interpolated within each group and weekday series, by row.
+
+    With ``separate_after``, rows after that day form series of their own.
+    """
+    rows, keys = _sided(with_weekday(series), separate_after)
+    return ts.interpolate_rows(rows, keys, "date", "volume", "filled").drop("_after")
+
+
+def smoothed(series: DataFrame, separate_after: dt.date | None = None) -> DataFrame:
+    """``weekday_avg``: centred three-week mean of ``filled`` over the same weekday.
+
+    By default a holdout's values reach the smoothed training values next to
+    the cutoff. With ``separate_after`` set to the cutoff, each side is
+    interpolated and smoothed on its own, so training targets never see holdout values.
+    """
+    rows, keys = _sided(with_weekday(series), separate_after)
+    filled = ts.interpolate_rows(rows, keys, "date", "volume", "filled")
+    return ts.centred_mean(filled, keys, "date", "filled", "weekday_avg").drop("_after")
 
 
-def smoothed(series: DataFrame) -> DataFrame:
-    """``weekday_avg``: centred three-week mean of ``filled`` over the same weekday."""
-    return ts.centred_mean(interpolated(series), [GROUP, "weekday"], "date", "filled", "weekday_avg")
+def _sided(rows: DataFrame, separate_after: dt.date | None) -> tuple[DataFrame, list[str]]:
+    if separate_after is None:
+        return rows, [GROUP, "weekday"]
+    return rows.withColumn("_after", F.col("date") > F.lit(separate_after)), [GROUP, "weekday", "_after"]
 
 
-def split_history(smooth: DataFrame, months: int = HOLDOUT_MONTHS) -> tuple[DataFrame, dt.date | None]:
+def split_history(
+    smooth: DataFrame, months: int = HOLDOUT_MONTHS, cutoff: dt.date | None = None
+) -> tuple[DataFrame, dt.date | None]:
     """Rows with a smoothed value, tagged ``train`` or ``holdout`` by one global cutoff.
 
-    The cutoff is the latest date moved back ``months`` calendar months; it is
-    the same for every group, so a series that ended early has no holdout.
+    The cutoff is the latest date moved back ``months`` calendar months (or
+    the given ``cutoff``); it is the same for every group, so a series that
+    ended early has no holdout.
     """
     rows = smooth.where(F.col("weekday_avg").isNotNull())
-    last = rows.agg(F.max("date")).first()[0]
-    if last is None:
-        return rows.withColumn("split", F.lit("train")), None
-    cutoff = ts.holdout_cutoff(last, months)
+    if cutoff is None:
+        last = rows.agg(F.max("date")).first()[0]
+        if last is None:
+            return rows.withColumn("split", F.lit("train")), None
+        cutoff = ts.holdout_cutoff(last, months)
     split = F.when(F.col("date") > F.lit(cutoff), F.lit("holdout")).otherwise(F.lit("train"))
     return rows.withColumn("split", split), cutoff
 

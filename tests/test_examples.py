@@ -256,3 +256,20 @@ def test_small_projections(spark):
     assert [r["brand"] for r in out.collect()] == ["a", "b", None]
     scored = spark.createDataFrame([(10.0, 12.0), (5.0, None)], "actual double, prediction double")
     assert [r["residual"] for r in residuals(scored).collect()] == [-2.0, None]
+
+
+def test_leak_free_smoothing_keeps_holdout_out_of_training(spark):
+    from staffcast.plans.volume_series import smoothed
+
+    days = [D(2025, 1, 6) + dt.timedelta(days=7 * i) for i in range(6)]
+    base = [("g", d, float(10 * (i + 1))) for i, d in enumerate(days)]
+    spiked = base[:4] + [("g", days[4], 1000.0), ("g", days[5], 1000.0)]
+    cutoff = days[3]
+
+    def train_values(rows, separate):
+        df = spark.createDataFrame(rows, "Staff_group string, date date, volume double")
+        out = smoothed(df, separate_after=cutoff if separate else None)
+        return [r["weekday_avg"] for r in out.where(F.col("date") <= F.lit(cutoff)).orderBy("date").collect()]
+
+    assert train_values(base, True) == train_values(spiked, True)
+    assert train_values(base, False) != train_values(spiked, False)
