@@ -91,7 +91,8 @@ class DailyExtractStore:
         new_files = exports.select("source_file").distinct()
         if new_files.limit(1).count() == 0:
             return False
-        fresh = newest_per_interval(interval_rows(exports))
+        batch = newest_per_interval(interval_rows(exports)).persist()
+        fresh = batch
         days = [r[0] for r in fresh.select(INTERACTION_DATE).distinct().collect()]
         intervals = self._read("intervals")
         if intervals is not None and days:
@@ -109,4 +110,5 @@ class DailyExtractStore:
         new_files.write.mode("append").parquet(self._path("files"))
         queue_days = self.spark.read.parquet(self._path("queue_days"))
         daily_extract_from_intervals(queue_days, directory).write.mode("overwrite").parquet(self._path("extract"))
+        batch.unpersist()
         return True

@@ -273,3 +273,19 @@ def test_leak_free_smoothing_keeps_holdout_out_of_training(spark):
 
     assert train_values(base, True) == train_values(spiked, True)
     assert train_values(base, False) != train_values(spiked, False)
+
+
+def test_broadcast_only_below_the_row_bound(spark):
+    from staffcast.session import bounded_broadcast
+
+    big = spark.range(0, 1000).withColumnRenamed("id", "k")
+    small = spark.range(0, 5).withColumnRenamed("id", "k")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = big.join(bounded_broadcast(small, max_rows=10), "k")._jdf.queryExecution().executedPlan().toString()
+        plain = big.join(bounded_broadcast(small, max_rows=3), "k")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in hinted
+    assert "BroadcastHashJoin" not in plain
