@@ -15,4 +15,12 @@ Layout:
 * ``streaming``  - incremental ingestion of export files with Structured Streaming
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run inside Spark tasks travel with the task, so that workers need no
+# copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +19,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that must cut lineage or keep intermediate tables write below this
-    folder, never to a machine-local temporary path.
+    folder. Where none is set, a session that runs on this machine alone gets a
+    temporary folder; on a cluster that is an error, since executors would not
+    share it.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="staffcast-shared-")
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder before running this job"
@@ -62,49 +69,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make ``staffcast`` importable in Python workers, once per session.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table below the shared folder and read it back.
 
-    Functions used in pandas UDFs are pickled by reference, so the workers
-    must be able to import the package. The package is zipped in memory and
-    handed to ``SparkContext.addPyFile`` (the programmatic form of
-    ``--py-files``). The archive is written to the shared folder when one is
-    configured, else to a temporary file on the driver, as in local runs.
+    Like ``cut_lineage``, but Spark then knows the size of the table and picks the
+    join that suits it.
     """
-    import hashlib
-    import io
-    import os
-    import tempfile
-    import zipfile
-
-    import staffcast
-
-    sc = spark.sparkContext
-    if getattr(sc, "_staffcast_shipped", False):
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(staffcast.__file__))
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _, files in sorted(os.walk(pkg_dir)):
-            for name in sorted(files):
-                if name.endswith(".py"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    data = buf.getvalue()
-    name = f"staffcast-{hashlib.sha1(data).hexdigest()[:16]}.zip"
-    shared = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if shared:
-        target = f"{shared.rstrip('/')}/_packages/{name}"
-        jvm = sc._jvm
-        path = jvm.org.apache.hadoop.fs.Path(target)
-        fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            out = fs.create(path, True)
-            out.write(bytearray(data))
-            out.close()
-    else:
-        fd, target = tempfile.mkstemp(prefix="staffcast-", suffix=".zip")
-        with os.fdopen(fd, "wb") as fh:
-            fh.write(data)
-    sc.addPyFile(target)
-    sc._staffcast_shipped = True
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

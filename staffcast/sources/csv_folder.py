@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staffcast.session import ship_package
 
 SOURCE_FILE = "source_file"
 
@@ -73,7 +72,6 @@ def _first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def file_headers(files: DataFrame) -> list[tuple[str, tuple[str, ...]]]:
     """(path, header names) per file; only the first line of each file is read, on the executors."""
     schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("header", T.ArrayType(T.StringType()))])
-    ship_package(files.sparkSession)
     rows = files.mapInPandas(_first_lines, schema).collect()
     return [(r["path"], tuple(r["header"])) for r in rows]
 

@@ -22,7 +22,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from staffcast.session import ship_package
 
 NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -132,7 +131,6 @@ def scan_workbooks(
     every header seen, in first-seen order. Workbooks are decoded in parallel,
     one task handling a share of the files.
     """
-    ship_package(spark)
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", f"*.{extension}")
