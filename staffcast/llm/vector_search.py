@@ -107,9 +107,22 @@ def neighbour_graph(vectors: DataFrame, rounds: int = ROUNDS) -> DataFrame:
                 [batch.column("vec_id"), pa.array([v.tobytes() for v in small], pa.binary())], ["vec_id", "packed"]
             )
 
+    def merged(told: DataFrame) -> DataFrame:
+        return cut_lineage(
+            told.groupBy("vec_id")
+            .agg(F.flatten(F.collect_list("near")).alias("near"), F.flatten(F.collect_list("apart")).alias("apart"))
+            .mapInArrow(_nearest, _LISTS)
+        )
+
     packed = cut_lineage(vectors.mapInArrow(shrink, "vec_id bigint, packed binary"))
     scaled = vectors.withColumn("vector", F.transform("vector", lambda x: x / largest))
-    lists = cut_lineage(scaled.repartition("vec_id").mapInArrow(_begin, _LISTS))
+
+    def begun(draw: int) -> DataFrame:
+        order = F.xxhash64(F.lit(draw), "vec_id")
+        return scaled.repartition(order).sortWithinPartitions(order).mapInArrow(_begin, _LISTS)
+
+    # Two draws of blocks: within one alone, no vector would hear of another block.
+    lists = merged(begun(0).unionByName(begun(1)))
     for _ in range(rounds):
         links = lists.select("vec_id", F.explode("near").alias("other"))
         # who names a vector is met there as well, up to DEGREE of them drawn by hash
@@ -122,12 +135,7 @@ def neighbour_graph(vectors: DataFrame, rounds: int = ROUNDS) -> DataFrame:
             .agg(F.collect_list(F.struct("other", "packed")).alias("all"))
             .select(F.col("all.other").alias("ids"), F.col("all.packed").alias("vectors"))
         )
-        told = gathered.mapInArrow(_introduce, _LISTS).unionByName(lists)
-        lists = cut_lineage(
-            told.groupBy("vec_id")
-            .agg(F.flatten(F.collect_list("near")).alias("near"), F.flatten(F.collect_list("apart")).alias("apart"))
-            .mapInArrow(_nearest, _LISTS)
-        )
+        lists = merged(gathered.mapInArrow(_introduce, _LISTS).unionByName(lists))
     return lists.select("vec_id", "near")
 
 
