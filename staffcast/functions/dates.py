@@ -34,9 +34,9 @@ def parse_day_text(c: Column) -> Column:
     * a whole number of up to six digits, counted in days from 1899-12-30
     """
     t = F.trim(c)
-    iso_day = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    iso_time = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
-    serial = t.rlike(r"^[0-9]{1,6}$")
+    iso_day = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    iso_time = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    serial = t.rlike(r"^[0-9]{1,6}\z")
     return (
         F.when(iso_day, t.try_cast("date"))
         .when(iso_time, F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")).cast("date"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def is_decimal_digits(c: Column) -> Column:
     """True when the text is one or more ASCII digits and nothing else."""
-    return c.rlike(r"^[0-9]+$")
+    return c.rlike(r"^[0-9]+\z")
 
 
 def contains_any_ci(c: Column, words: Iterable[str]) -> Column:

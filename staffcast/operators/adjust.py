@@ -9,8 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffcast.session import bounded_broadcast
-
 FLOOR_BELOW = 5.0
 MAX_RULES = 10_000
 
@@ -80,12 +78,15 @@ def with_holiday_factor(df: DataFrame, factors: DataFrame, keys: dict[str, str],
 
     ``keys`` maps columns of ``df`` to columns of ``factors``; they match
     exactly with NULL equal to NULL. A key with two factor rows yields two
-    rows, and a factor of 0 closes the day. The factor table is broadcast
-    when its size is proven small.
+    rows, a factor of 0 closes the day, and a matching row with a NULL factor
+    gives NULL.
     """
-    f = bounded_broadcast(
-        factors.select(*[F.col(src).alias(f"_h_{dst}") for dst, src in keys.items()], F.col("Factor").alias("factor"))
+    f = factors.select(
+        *[F.col(src).alias(f"_h_{dst}") for dst, src in keys.items()],
+        F.col("Factor").alias("factor"),
+        F.lit(True).alias("_h_found"),
     )
     cond = [df[dst].eqNullSafe(f[f"_h_{dst}"]) for dst in keys]
     joined = df.join(f, cond, "left").drop(*[f"_h_{dst}" for dst in keys])
-    return joined.withColumn(out_col, F.col(value_col) * F.coalesce(F.col("factor"), F.lit(1.0)))
+    adjusted = F.when(F.col("_h_found"), F.col(value_col) * F.col("factor")).otherwise(F.col(value_col))
+    return joined.withColumn(out_col, adjusted).drop("_h_found")

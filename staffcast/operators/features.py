@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffcast.session import BROADCAST_MAX_ROWS
 
 # Calendar features kept for modelling, in output order. Derived from a date.
 SIGNATURE_COLUMNS = (
@@ -148,7 +147,4 @@ class SeriesLevels:
 
     def transform(self, df: DataFrame, key: str) -> DataFrame:
         """Add ``level_index`` (NULL for NULL or unseen series) and ``levels``."""
-        table = self.index_table(df.sparkSession, key)
-        if len(self.levels) <= BROADCAST_MAX_ROWS:
-            table = F.broadcast(table)
-        return df.join(table, key, "left").withColumn("levels", F.lit(len(self.levels)))
+        return df.join(self.index_table(df.sparkSession, key), key, "left").withColumn("levels", F.lit(len(self.levels)))

@@ -151,7 +151,7 @@ def reject_reason(exports: DataFrame) -> Column:
         .when(~F.coalesce(is_decimal_digits(F.col("queue")), F.lit(False)), F.lit("bad_queue"))
         .when(F.col("contacts_incoming").isNull(), F.lit("no_incoming"))
         .when(negative, F.lit("negative_count"))
-        .when(percent.isNotNull() & ~percent.rlike(r"^[0-9]+(\.[0-9]+)?%$"), F.lit("bad_percent"))
+        .when(percent.isNotNull() & ~percent.rlike(r"^[0-9]+(\.[0-9]+)?%\z"), F.lit("bad_percent"))
     )
 
 

@@ -38,7 +38,7 @@ BASELINES = ("weekday_mean", "last_year")
 
 
 def split_panel(spark: SparkSession, data_dir: str, leak_free: bool = False) -> DataFrame:
-    """Smoothed history with its train/holdout tag, kept in memory for repeated use.
+    """Smoothed history with its train/holdout tag.
 
     With ``leak_free``, the two sides of the cutoff are smoothed separately.
     """
@@ -46,7 +46,7 @@ def split_panel(spark: SparkSession, data_dir: str, leak_free: bool = False) ->
     split, cutoff = vs.split_history(vs.smoothed(series))
     if leak_free and cutoff is not None:
         split, _ = vs.split_history(vs.smoothed(series, separate_after=cutoff), cutoff=cutoff)
-    return split.select(GROUP, "date", "weekday", "weekday_avg", "split").persist()
+    return split.select(GROUP, "date", "weekday", "weekday_avg", "split")
 
 
 def _holdout(split: DataFrame) -> DataFrame:

@@ -63,8 +63,8 @@ def daily_volume_table(conformed: DataFrame, directory: DataFrame, channel: str
     The range runs over all export dates, unmapped queues included; groups
     with a NULL continent are dropped only after the range is fixed.
     """
-    per_queue = sum_by(conformed, ["queue", INTERACTION_DATE], [ADJUSTED]).persist()
-    lo, hi = date_bounds(per_queue, INTERACTION_DATE)
+    per_queue = sum_by(conformed, ["queue", INTERACTION_DATE], [ADJUSTED])
+    lo, hi = date_bounds(conformed, INTERACTION_DATE)
     sparse = sum_by(attach_hierarchy(per_queue, directory, channel), [*HIERARCHY, INTERACTION_DATE], [ADJUSTED])
     mapped = sparse.where(F.col("continent").isNotNull())
     dense = complete_calendar(mapped, HIERARCHY, INTERACTION_DATE, [ADJUSTED], lo, hi)
@@ -283,9 +283,9 @@ FROM ({QUEUE_DAILY_VOLUME_SQL}) GROUP BY ALL
 HOLIDAY_ADJUSTMENT_SQL = f"""
 SELECT q.continent, q.country, q.brand, q.category, q.interaction_date, q.calls_offered_adjusted,
        h.Factor AS factor,
-       CASE WHEN h.Factor IS NULL THEN q.calls_offered_adjusted ELSE q.calls_offered_adjusted * h.Factor END AS adjusted
+       CASE WHEN h.found THEN q.calls_offered_adjusted * h.Factor ELSE q.calls_offered_adjusted END AS adjusted
 FROM ({QUEUE_DAILY_VOLUME_SQL}) q
-LEFT JOIN holiday_factors h
+LEFT JOIN (SELECT *, TRUE AS found FROM holiday_factors) h
   ON q.continent IS NOT DISTINCT FROM h.Continent AND q.country IS NOT DISTINCT FROM h.Country
  AND q.interaction_date IS NOT DISTINCT FROM h.Date
 """

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from staffcast.functions.dates import aligned_prior_date, parse_day_text, weekday_number
 from staffcast.operators import timeseries as ts
-from staffcast.session import bounded_broadcast
 from staffcast.sources.tables import read_table
 
 GROUP = "Staff_group"
@@ -210,7 +209,7 @@ def attach_daily_driver(spark: SparkSession, data_dir: str, country: str = "unit
     units = read_table(spark, data_dir, "country_units", ["date", country]).select(
         F.col("date").alias("_units_date"), F.col(country).alias("units")
     )
-    joined = series.join(bounded_broadcast(units), series["date"] == units["_units_date"], "left")
+    joined = series.join(units, series["date"] == units["_units_date"], "left")
     return joined.select(GROUP, "date", "volume", "units")
 
 

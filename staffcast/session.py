@@ -1,4 +1,4 @@
-"""Session helpers: shared scratch locations and size-checked broadcasts."""
+"""Session helpers: the shared folder, and tables kept there."""
 
 from __future__ import annotations
 
@@ -7,12 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Dimension tables at or below this many rows are broadcast to every task;
-# larger ones fall back to a shuffle join that adaptive execution may still
-# convert at run time.
-BROADCAST_MAX_ROWS = 200_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -58,17 +52,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast join only when ``df`` provably has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when the
-    table is unexpectedly large; above the bound the join is left to the planner.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table below the shared folder and read it back.
 

@@ -87,15 +87,20 @@ class DailyExtractStore:
         """Merge export rows whose files are not yet merged; return False when there was nothing new."""
         merged_files = self._read("files")
         if merged_files is not None:
-            exports = exports.join(merged_files.select("source_file"), "source_file", "left_anti")
-        new_files = exports.select("source_file").distinct()
+            exports = exports.join(merged_files, ["source_file", "file_modified_at"], "left_anti")
+        new_files = exports.select("source_file", "file_modified_at").distinct()
         if new_files.limit(1).count() == 0:
             return False
         batch = newest_per_interval(interval_rows(exports)).persist()
         fresh = batch
         days = [r[0] for r in fresh.select(INTERACTION_DATE).distinct().collect()]
+        if not days:  # files of footers alone change nothing
+            new_files.write.mode("append").parquet(self._path("files"))
+            batch.unpersist()
+            return True
+        new_files = cut_lineage(new_files)
         intervals = self._read("intervals")
-        if intervals is not None and days:
+        if intervals is not None:
             known = intervals.where(F.col(INTERACTION_DATE).isin(days))
             fresh = newest_per_interval(known.unionByName(fresh))
         # Materialise the merged days before their partitions are overwritten.
@@ -107,8 +112,9 @@ class DailyExtractStore:
         per_queue_day = fresh.groupBy("queue", INTERACTION_DATE).agg(F.sum(ADJUSTED).alias(ADJUSTED))
         per_queue_day = per_queue_day.repartitionByRange(INTERACTION_DATE, "queue")
         _replace_days(per_queue_day).partitionBy(INTERACTION_DATE).parquet(self._path("queue_days"))
-        new_files.write.mode("append").parquet(self._path("files"))
         queue_days = self.spark.read.parquet(self._path("queue_days"))
         daily_extract_from_intervals(queue_days, directory).write.mode("overwrite").parquet(self._path("extract"))
+        # Last, so that a merge that was stopped half-way is done again.
+        new_files.write.mode("append").parquet(self._path("files"))
         batch.unpersist()
         return True

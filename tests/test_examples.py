@@ -275,17 +275,36 @@ def test_leak_free_smoothing_keeps_holdout_out_of_training(spark):
     assert train_values(base, False) != train_values(spiked, False)
 
 
-def test_broadcast_only_below_the_row_bound(spark):
-    from staffcast.session import bounded_broadcast
-
-    big = spark.range(0, 1000).withColumnRenamed("id", "k")
-    small = spark.range(0, 5).withColumnRenamed("id", "k")
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        hinted = big.join(bounded_broadcast(small, max_rows=10), "k")._jdf.queryExecution().executedPlan().toString()
-        plain = big.join(bounded_broadcast(small, max_rows=3), "k")._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert "BroadcastHashJoin" in hinted
-    assert "BroadcastHashJoin" not in plain
+def test_holiday_factor_null_differs_from_no_match(spark):
+    from staffcast.operators.adjust import with_holiday_factor
+
+    days = spark.createDataFrame([("a", 10.0), ("b", 10.0), ("c", 10.0)], "k string, calls double")
+    factors = spark.createDataFrame([("a", 0.5), ("b", None)], "K string, Factor double")
+    out = with_holiday_factor(days, factors, {"k": "K"}, "calls", "adjusted")
+    assert {r["k"]: r["adjusted"] for r in out.collect()} == {"a": 5.0, "b": None, "c": 10.0}
+
+
+def test_trailing_line_break_is_not_a_number(spark):
+    from staffcast.functions.text import is_decimal_digits
+
+    row = spark.createDataFrame([("12", "12\n")], "a string, b string").select(is_decimal_digits(F.col("a")), is_decimal_digits(F.col("b")))
+    assert tuple(row.first()) == (True, False)
+
+
+def test_daily_table_follows_replaced_input(spark, scratch_dir):
+    """A second call in the same session sees the files as they are then."""
+    from staffcast.operators.conform import ADJUSTED, INTERACTION_DATE
+    from staffcast.plans.queue_daily import daily_volume_table
+
+    directory = spark.createDataFrame(
+        [("EU", "DE", "x", "c", 1, "Voice")],
+        "continent string, country string, brand string, category string, queue long, channel string",
+    )
+
+    def total(calls: float) -> float:
+        rows = spark.createDataFrame([("1", dt.date(2024, 1, 1), calls)], f"queue string, {INTERACTION_DATE} date, {ADJUSTED} double")
+        rows.write.mode("overwrite").parquet(f"{scratch_dir}/calls")
+        daily = daily_volume_table(spark.read.parquet(f"{scratch_dir}/calls"), directory)
+        return daily.agg(F.sum(ADJUSTED)).first()[0]
+
+    assert (total(3.0), total(7.0)) == (3.0, 7.0)
