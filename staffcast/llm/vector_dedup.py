@@ -24,7 +24,7 @@ BLOCK = 1_500
 #: Pivots are sent to every task, so their number is bounded; beyond it, shards have more blocks.
 MOST_PIVOTS = 1_024
 #: A vector is in every shard whose pivot is this close to being its nearest, in cosine.
-OVERLAP = 0.08
+OVERLAP = 0.05
 DEGREE = 16
 
 
