@@ -25,7 +25,7 @@ DEGREE = 20
 ROUNDS = 4
 #: Vectors that a query keeps in view, and how many of them it opens at a time.
 VIEW = 600
-OPEN = 100
+OPEN = 200
 #: Vectors that are compared with each other to begin with.
 BLOCK = 1_000
 
