@@ -112,3 +112,29 @@ WITH l AS (
 SELECT f.Staff_group, f.date, l.level_index, CAST((SELECT COUNT(*) FROM l) AS INTEGER) AS levels
 FROM ({vs.FUTURE_FRAME_SQL}) f LEFT JOIN l ON l.Staff_group = f.Staff_group
 """
+
+
+WEEKDAYS = ("sunday", "monday", "tuesday", "wednesday", "thursday", "friday", "saturday")
+MONTHS = (
+    "january", "february", "march", "april", "may", "june",
+    "july", "august", "september", "october", "november", "december",
+)
+
+
+def calendar_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One 0/1 column for each weekday and month, per date of the history and the forecast."""
+    dates = vs.future_frame(spark, data_dir).select("date").distinct()
+    return dates.select(
+        "date",
+        *[(F.dayofweek("date") == i).cast("int").alias(f"wday_{name}") for i, name in enumerate(WEEKDAYS, 1)],
+        *[(F.month("date") == i).cast("int").alias(f"month_{name}") for i, name in enumerate(MONTHS, 1)],
+    )
+
+
+CALENDAR_INDICATORS_SQL = "SELECT DISTINCT date, {} FROM ({})".format(
+    ", ".join(
+        [f"CAST(dayofweek(date) = {i} AS INTEGER) AS wday_{name}" for i, name in enumerate(WEEKDAYS)]
+        + [f"CAST(month(date) = {i} AS INTEGER) AS month_{name}" for i, name in enumerate(MONTHS, 1)]
+    ),
+    vs.FUTURE_FRAME_SQL,
+)

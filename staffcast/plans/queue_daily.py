@@ -19,7 +19,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffcast.functions.dates import weekday_name
+from staffcast.functions.dates import calendar_date, weekday_name
+from staffcast.functions.numeric import parse_decimal_text, percent_text_to_number
 from staffcast.operators.conform import (
     ADJUSTED,
     INCOMING,
@@ -81,6 +82,41 @@ def write_daily_extract(daily: DataFrame, path: str, fmt: str = "parquet") -> No
     ordered.write.mode("overwrite").format(fmt).option("header", True).save(path)
 
 
+def daily_service_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service level, handle time and abandonment per group and day, each weighted by its contacts.
+
+    Service level counts by incoming contacts and handle time by handled ones; rows whose
+    value is no number, or whose weight is missing or not above 0, are left out of the mean.
+    Sums are taken per queue and day before the hierarchy is joined.
+    """
+    exports = read_table(spark, data_dir, "queue_exports").where(F.col("startinterval").isNotNull())
+    incoming, handled, abandoned = (
+        F.col(c) for c in ("contacts_incoming", "contacts_handled_incoming", "contacts_abandoned")
+    )
+    parts = {"calls": F.coalesce(incoming, F.lit(0.0))}
+    for name, value, weight in (
+        ("level", percent_text_to_number(F.col("service_level_60_seconds")), incoming),
+        ("time", parse_decimal_text(F.col("average_handle_time")), handled),
+    ):
+        counts = value.isNotNull() & (weight > 0)
+        parts |= {f"{name}_sum": F.when(counts, value * weight), f"{name}_weight": F.when(counts, weight)}
+    both = incoming.isNotNull() & abandoned.isNotNull()
+    parts |= {"left_sum": F.when(both, abandoned), "left_weight": F.when(both, incoming)}
+    rows = exports.select("queue", calendar_date(F.col("startinterval")).alias(INTERACTION_DATE), *[c.alias(k) for k, c in parts.items()])
+    per_queue = rows.groupBy("queue", INTERACTION_DATE).agg(*[F.sum(c).alias(c) for c in parts])
+    groups = attach_hierarchy(per_queue, read_table(spark, data_dir, "queue_directory"))
+    sums = groups.groupBy(*HIERARCHY, INTERACTION_DATE).agg(*[F.sum(c).alias(c) for c in parts])
+    return sums.select(
+        *HIERARCHY,
+        INTERACTION_DATE,
+        "calls",
+        *[
+            F.try_divide(f"{part}_sum", f"{part}_weight").alias(name)
+            for part, name in (("level", "service_level"), ("time", "handle_time"), ("left", "abandonment_rate"))
+        ],
+    )
+
+
 def monthly_group_totals(daily: DataFrame, keys: tuple[str, ...] = ("continent", "country", "brand")) -> DataFrame:
     """Calls per group, year and month, and the number of distinct days with a row."""
     per_day = sum_by(daily, [*keys, INTERACTION_DATE], [ADJUSTED])
@@ -355,3 +391,21 @@ def daily_extract_from_folder(
     if output_path is not None:
         write_daily_extract(daily, output_path)
     return daily
+
+DAILY_SERVICE_QUALITY_SQL = f"""
+WITH e AS (
+  SELECT queue, CAST(startinterval AS DATE) AS interaction_date, contacts_incoming AS n, contacts_abandoned AS gone,
+         contacts_handled_incoming AS handled,
+         CASE WHEN regexp_full_match(trim(replace(service_level_60_seconds, '%', '')), '[+-]?[0-9]+([.][0-9]+)?')
+              THEN CAST(trim(replace(service_level_60_seconds, '%', '')) AS DOUBLE) END AS level,
+         CASE WHEN regexp_full_match(trim(average_handle_time), '[+-]?[0-9]+([.][0-9]+)?')
+              THEN CAST(trim(average_handle_time) AS DOUBLE) END AS took
+  FROM queue_exports WHERE startinterval IS NOT NULL
+), d AS ({VOICE_DIRECTORY_SQL})
+SELECT d.continent, d.country, d.brand, d.category, e.interaction_date, SUM(COALESCE(n, 0)) AS calls,
+       SUM(level * n) FILTER (WHERE n > 0) / SUM(n) FILTER (WHERE n > 0 AND level IS NOT NULL) AS service_level,
+       SUM(took * handled) FILTER (WHERE handled > 0) / SUM(handled) FILTER (WHERE handled > 0 AND took IS NOT NULL) AS handle_time,
+       SUM(gone) FILTER (WHERE n IS NOT NULL) / NULLIF(SUM(n) FILTER (WHERE gone IS NOT NULL), 0) AS abandonment_rate
+FROM e LEFT JOIN d ON e.queue = d.queue
+GROUP BY ALL
+"""

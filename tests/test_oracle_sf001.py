@@ -18,6 +18,8 @@ CASES = [
     (queue_daily.holiday_adjustment, queue_daily.HOLIDAY_ADJUSTMENT_SQL, True),
     (queue_daily.operating_hours, queue_daily.OPERATING_HOURS_SQL, True),
     (queue_daily.queue_prior_year_comparison, queue_daily.QUEUE_PRIOR_YEAR_COMPARISON_SQL, True),
+    (queue_daily.daily_service_quality, queue_daily.DAILY_SERVICE_QUALITY_SQL, False),
+    (features.calendar_indicators, features.CALENDAR_INDICATORS_SQL, False),
     (audits.unmapped_queues, audits.UNMAPPED_QUEUES_SQL, False),
     (audits.directory_fanout, audits.DIRECTORY_FANOUT_SQL, False),
     (audits.rows_per_source_file, audits.ROWS_PER_SOURCE_FILE_SQL, False),
