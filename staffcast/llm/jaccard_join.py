@@ -16,7 +16,13 @@ chosen by cost (``band_layout``):
 * small sets index half as many segments, twice as long, each together with its
   one-deletion neighbours, so that a segment still matches when one shingle differs.
 
-Candidates are then checked against the whole sets.
+Candidates are then checked against the whole sets, in two passes. First every set is
+compared with the leader of each of its keys, the set whose keys are the most widely
+shared. That joins groups of near copies without listing their pairs. Sets that share a
+key but are not connected yet are compared with each other where few sets have the key.
+Where many have it, sets are described by their differences from the leader. Two sets with
+no difference in common can only link if both link with the leader, which the first pass has
+seen, so the others are found by the rarest differences that they share (``_alike``).
 """
 
 from __future__ import annotations
@@ -280,53 +286,122 @@ def similar_sets(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, D
         .mapInArrow(_shared, "key bigint, node bigint")
     )
     postings = cut_lineage(_without_crowded(cut_lineage(postings), percent))
+    leaders = postings.groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("leader"), F.count("*").alias("crowd"))
+    postings = cut_lineage(postings.drop("weight").join(leaders.where("crowd > 1"), "key"))
 
-    def checked(pairs: DataFrame) -> DataFrame:
-        """Links among candidate pairs: a cheap bound first, then the whole sets."""
+    def possible(pairs: DataFrame) -> DataFrame:
+        """Candidate pairs that a cheap bound doesn't rule out."""
         left, right = (nodes.select(*[F.col(c).alias(f"{n}{s}") for c, n in (("node", ""), ("n", "n_"), ("sketch", "sketch_"))]) for s in "ab")
-        possible = cut_lineage(
+        return cut_lineage(
             pairs.join(left, "a")
             .join(right, "b")
             .select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b")
             .mapInArrow(lambda batches: _possible(batches, percent), "a bigint, b bigint")
         )
-        bitmap = _node_filter(possible.select(F.explode(F.array("a", "b")).alias("node")))
-        sets = cut_lineage(
+
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        """The whole sets of at least the wanted nodes."""
+        bitmap = _node_filter(wanted)
+        return cut_lineage(
             docs.select("text")
             .mapInArrow(lambda batches: _wanted_sets(batches, size, bitmap), "node bigint, shingles binary")
             .groupBy("node")
             .agg(F.max("shingles").alias("shingles"))
         )
+
+    def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         return cut_lineage(
-            possible.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
-            .select("a", "b", "set_a", "set_b")
-            .mapInArrow(lambda batches: _linked(batches, percent), "a bigint, b bigint")
+            _with_sets(pairs, sets).mapInArrow(lambda batches: _linked(batches, percent), "a bigint, b bigint")
         )
 
-    # First every set is compared with the first sets that share a key with it. That joins
-    # groups of near copies without listing their pairs.
-    leader = F.min("node").over(Window.partitionBy("key"))
-    stars = postings.select(leader.alias("a"), F.col("node").alias("b")).where("a <> b").distinct()
-    links = checked(stars)
-    # What shares a key but isn't connected yet is compared pair by pair.
+    stars = postings.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    near = possible(stars)
+    links = linked(near, sets_of(_ends(near)))
+
     labels = connected_components(links)
-    placed = postings.join(labels, "node", "left").select("key", "node", F.coalesce("component", "node").alias("part"))
+    placed = postings.join(labels, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component")
     mixed = placed.groupBy("key").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo <> hi")
-    placed = placed.join(mixed.select("key"), "key", "left_semi")
-    other = placed.select("key", F.col("node").alias("b"), F.col("part").alias("part_b"))
-    rest = (
-        placed.join(other, "key")
+    placed = cut_lineage(placed.join(mixed.select("key"), "key", "left_semi").where("node <> leader"))
+    few = placed.where(F.col("crowd") <= CROWDED).select("key", "node", "part")
+    near = possible(
+        few.join(few.select("key", F.col("node").alias("b"), F.col("part").alias("part_b")), "key")
         .where("part < part_b")
         .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
         .distinct()
-        .join(stars, ["a", "b"], "left_anti")
     )
-    return described.drop("sketch"), links.unionByName(checked(rest))
+    crowds = placed.where(F.col("crowd") > CROWDED).select(F.col("leader").alias("a"), F.col("node").alias("b"), "part").distinct()
+    sets = sets_of(_ends(near).unionByName(_ends(crowds)))
+    return described.drop("sketch"), links.unionByName(linked(near.unionByName(_alike(crowds, sets, percent)), sets))
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("node"))
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+    return pairs
+
+
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle that only one of leader and set has."""
+    names = ["leader", "node", "part", "n", "d", "shingle"]
+    for batch in batches:
+        rows, held = [], 0
+        for a, b, part, x, y in zip(*(batch.column(c) for c in ("a", "b", "part", "set_a", "set_b")), strict=True):
+            x, y = (np.frombuffer(s.as_py(), np.uint64) for s in (x, y))
+            differ = np.setxor1d(x, y, assume_unique=True).view(np.int64)
+            about = (a.as_py(), b.as_py(), part.as_py(), len(y), len(differ))
+            rows.append([*(np.full(len(differ), v, np.int64) for v in about), differ])
+            held += len(differ)
+            if held > 100_000:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], names)
+                rows, held = [], 0
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], names)
+
+
+def _alike(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs among sets ``b`` of one leader ``a`` that are in different parts.
+
+    Linked sets of n shingles differ in at most k = n * (100 - percent) / percent of them,
+    and so do their differences from the leader. With these in one order, the first k + 1 of
+    the longer list and the first k / 2 + 1 of the shorter one have a shingle in common, if
+    the lists have any. The rarest come first, so few sets meet. The places of the first
+    common shingle also bound from below how much the sets differ.
+    """
+    differences = cut_lineage(
+        _with_sets(crowds, sets).mapInArrow(
+            _differences, "leader bigint, node bigint, part bigint, n bigint, d bigint, shingle bigint"
+        )
+    )
+    common = differences.groupBy("leader", "shingle").agg(F.count("*").alias("times"))
+    rarest = Window.partitionBy("leader", "node").orderBy("times", "shingle")
+    listed = cut_lineage(
+        differences.join(common, ["leader", "shingle"])
+        .withColumn("place", F.row_number().over(rarest) - 1)
+        .where(f"times > 1 and place * {percent} <= n * {100 - percent}")
+        .drop("times")
+    )
+    shorter = listed.where(f"place * {2 * percent} <= n * {100 - percent}")
+    longer = listed.select("leader", "shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "part", "n", "d", "place")])
+    return (
+        shorter.join(longer, ["leader", "shingle"])
+        .where("part <> part_b and (d < d_b or d = d_b and node < node_b)")
+        .where(
+            f"(place + place_b + abs(d - place - d_b + place_b)) * {100 + percent} <= (n + n_b) * {100 - percent}"
+        )
+        .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
+        .distinct()
+    )
 
 
 def _without_crowded(postings: DataFrame, percent: int) -> DataFrame:
-    """Let every set leave out its most crowded keys, as many as its band has spare ones for."""
+    """Let every set leave out its most crowded keys, as many as its band has spare ones for.
+
+    Adds ``weight``: how many sets share the crowded keys of a set, in total.
+    """
     bands = band_edges(percent, 10**9)
     spare = [band_layout(lo, hi - 1, percent).crowded for lo, hi in zip(bands, bands[1:], strict=False)][:256]
     crowds = postings.groupBy("key").agg(F.count("*").alias("crowd")).where(F.col("crowd") > CROWDED)
@@ -334,9 +409,10 @@ def _without_crowded(postings: DataFrame, percent: int) -> DataFrame:
     by_crowd = Window.partitionBy("node", band).orderBy(F.desc("crowd"), "key")
     return (
         postings.join(crowds, "key", "left")
+        .withColumn("weight", F.coalesce(F.sum("crowd").over(Window.partitionBy("node")), F.lit(0)))
         .withColumn("rank", F.row_number().over(by_crowd))
         .where(F.col("crowd").isNull() | (F.col("rank") > F.element_at(F.lit(spare), band + 1)))
-        .select("key", "node")
+        .select("key", "node", "weight")
     )
 
 
