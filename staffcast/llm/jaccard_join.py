@@ -22,7 +22,7 @@ shared. That joins groups of near copies without listing their pairs. Sets that
 key but are not connected yet are compared with each other where few sets have the key.
 Where many have it, sets are described by their differences from the leader. Two sets with
 no difference in common can only link if both link with the leader, which the first pass has
-seen, so the others are found by the rarest differences that they share (``_alike``).
+seen, so the others are found by the differences that they share (``_alike``).
 """
 
 from __future__ import annotations
@@ -44,6 +44,8 @@ from staffcast.sources.tables import read_table
 
 #: Buckets of the count sketch that rules out most candidates before whole sets are read.
 SKETCH_BUCKETS = 64
+#: Words of 64 bits in the parity sketch that rules out most candidates within crowded groups.
+PARITY_WORDS = 4
 #: A key that more sets share than this counts as crowded.
 CROWDED = 32
 #: Bits of the broadcast filter that spares sets without a candidate (8 MB, whatever the input).
@@ -344,17 +346,28 @@ def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs
 
 
-def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each shingle that only one of leader and set has."""
-    names = ["leader", "node", "part", "n", "d", "shingle"]
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """One bit per bucket of shingles: whether it holds an odd number of them.
+
+    Two sets differ in at least as many shingles as their parities differ in bits.
+    """
+    bucket = (shingles >> np.uint64(32)).astype(np.int64) % (64 * PARITY_WORDS)
+    odd = np.bincount(bucket, minlength=64 * PARITY_WORDS) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _differences(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The first shingles that only one of leader and set has, those of the set before the leader's."""
+    names = ["leader", "node", "part", "n", "d", *(f"parity{i}" for i in range(PARITY_WORDS)), "place", "shingle"]
     for batch in batches:
         rows, held = [], 0
         for a, b, part, x, y in zip(*(batch.column(c) for c in ("a", "b", "part", "set_a", "set_b")), strict=True):
             x, y = (np.frombuffer(s.as_py(), np.uint64) for s in (x, y))
-            differ = np.setxor1d(x, y, assume_unique=True).view(np.int64)
-            about = (a.as_py(), b.as_py(), part.as_py(), len(y), len(differ))
-            rows.append([*(np.full(len(differ), v, np.int64) for v in about), differ])
-            held += len(differ)
+            differ = np.concatenate((np.setdiff1d(y, x, True), np.setdiff1d(x, y, True))).view(np.int64)
+            about = (a.as_py(), b.as_py(), part.as_py(), len(y), len(differ), *_parities(y))
+            first = differ[: len(y) * (100 - percent) // percent + 1]
+            rows.append([*(np.full(len(first), v, np.int64) for v in about), np.arange(len(first)), first])
+            held += len(first)
             if held > 100_000:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], names)
                 rows, held = [], 0
@@ -368,30 +381,25 @@ def _alike(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     Linked sets of n shingles differ in at most k = n * (100 - percent) / percent of them,
     and so do their differences from the leader. With these in one order, the first k + 1 of
     the longer list and the first k / 2 + 1 of the shorter one have a shingle in common, if
-    the lists have any. The rarest come first, so few sets meet. The places of the first
-    common shingle also bound from below how much the sets differ.
+    the lists have any. Shingles that the leader lacks come first: they are mostly rare, since
+    the passage that brought a group together is the leader's as well. The places of the first
+    common shingle also bound from below how much the sets differ, and so do their parities.
     """
-    differences = cut_lineage(
+    parities = [f"parity{i}" for i in range(PARITY_WORDS)]
+    listed = cut_lineage(
         _with_sets(crowds, sets).mapInArrow(
-            _differences, "leader bigint, node bigint, part bigint, n bigint, d bigint, shingle bigint"
+            lambda batches: _differences(batches, percent),
+            ", ".join(f"{c} bigint" for c in ("leader", "node", "part", "n", "d", *parities, "place", "shingle")),
         )
     )
-    common = differences.groupBy("leader", "shingle").agg(F.count("*").alias("times"))
-    rarest = Window.partitionBy("leader", "node").orderBy("times", "shingle")
-    listed = cut_lineage(
-        differences.join(common, ["leader", "shingle"])
-        .withColumn("place", F.row_number().over(rarest) - 1)
-        .where(f"times > 1 and place * {percent} <= n * {100 - percent}")
-        .drop("times")
-    )
     shorter = listed.where(f"place * {2 * percent} <= n * {100 - percent}")
-    longer = listed.select("leader", "shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "part", "n", "d", "place")])
+    longer = listed.select("leader", "shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "part", "n", "d", "place", *parities)])
+    odd = " + ".join(f"bit_count({c} ^ {c}_b)" for c in parities)
+    least = f"greatest(place + place_b + abs(d - place - d_b + place_b), {odd})"
     return (
         shorter.join(longer, ["leader", "shingle"])
         .where("part <> part_b and (d < d_b or d = d_b and node < node_b)")
-        .where(
-            f"(place + place_b + abs(d - place - d_b + place_b)) * {100 + percent} <= (n + n_b) * {100 - percent}"
-        )
+        .where(f"{least} * {100 + percent} <= (n + n_b) * {100 - percent}")
         .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
         .distinct()
     )
