@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FLOOR_BELOW = 5.0
-MAX_RULES = 10_000
 
 
 def floor_small(value: Column, below: float = FLOOR_BELOW) -> Column:
@@ -18,59 +15,33 @@ def floor_small(value: Column, below: float = FLOOR_BELOW) -> Column:
     return F.when(value < F.lit(below), F.lit(0.0)).otherwise(value)
 
 
-@dataclass(frozen=True)
-class Rule:
-    layer: int
-    priority: int
-    start: dt.date
-    end: dt.date
-    weekday: int | None
-    factor: float
+def daily_uplifts(rules: DataFrame, layers: Iterable[int] | None = None) -> DataFrame:
+    """The factors that apply on each day, in ascending order of layers: ``day, uplifts``.
 
-    def matches(self, date: Column) -> Column:
-        cond = date.between(F.lit(self.start), F.lit(self.end))
-        if self.weekday is not None:
-            cond = cond & (F.dayofweek(date) == F.lit(self.weekday))
-        return cond
-
-
-@dataclass(frozen=True)
-class UpliftRules:
-    """Multiplicative adjustments in layers: within a layer the first matching rule by priority applies,
-    and each layer multiplies the result of the previous one."""
-
-    rules: tuple[Rule, ...]
-
-    @classmethod
-    def from_table(cls, table: DataFrame, layers: Iterable[int] | None = None) -> UpliftRules:
-        """Collect the rule table (a small control table; its size is checked)."""
-        rows = table.limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"more than {MAX_RULES} uplift rules; expected a small control table")
-        keep = None if layers is None else set(layers)
-        rules = {
-            Rule(r["layer"], r["priority"], r["start_date"], r["end_date"], r["weekday"], r["factor"])
-            for r in rows
-            if keep is None or r["layer"] in keep
-        }
-        return cls(tuple(sorted(rules, key=lambda x: (x.layer, x.priority, x.start, x.end, x.weekday or 0, x.factor))))
-
-    def factor(self, date: Column, layer: int) -> Column:
-        expr = None
-        for r in (x for x in self.rules if x.layer == layer):
-            expr = F.when(r.matches(date), F.lit(r.factor)) if expr is None else expr.when(r.matches(date), F.lit(r.factor))
-        return F.lit(1.0) if expr is None else expr.otherwise(F.lit(1.0))
-
-    def apply(self, value: Column, date: Column) -> Column:
-        out = value
-        for layer in sorted({r.layer for r in self.rules}):
-            out = out * self.factor(date, layer)
-        return out
-
-
-def adjust(value: Column, date: Column, rules: UpliftRules, below: float = FLOOR_BELOW) -> Column:
-    """Floor, then the uplift layers in ascending order. Nothing is rounded."""
-    return rules.apply(floor_small(value, below), date)
+    Within a layer, the matching rule with the lowest priority counts. A rule matches the days
+    of its inclusive range, or those on its ``weekday`` (Sunday = 1) if it names one.
+    """
+    if layers is not None:
+        rules = rules.where(F.col("layer").isin(*layers))
+    days = rules.where("start_date <= end_date").withColumn("day", F.explode(F.sequence("start_date", "end_date")))
+    days = days.where(F.col("weekday").isNull() | (F.dayofweek("day") == F.col("weekday")))
+    first = days.groupBy("day", "layer").agg(
+        F.min(F.struct("priority", "start_date", "end_date", "weekday", "factor"))["factor"].alias("factor")
+    )
+    ordered = F.array_sort(F.collect_list(F.struct("layer", "factor")))
+    return first.groupBy("day").agg(ordered["factor"].alias("uplifts"))
+
+
+def with_adjusted(
+    df: DataFrame, rules: DataFrame, value_col: str, date_col: str, out_col: str,
+    layers: Iterable[int] | None = None, below: float = FLOOR_BELOW,
+) -> DataFrame:
+    """Add ``out_col``: ``value_col`` after the floor and then every uplift layer. Nothing is rounded."""
+    uplifts = daily_uplifts(rules, layers).withColumnRenamed("day", "_day")
+    joined = df.join(uplifts, F.col(date_col) == F.col("_day"), "left")
+    floored = floor_small(F.col(value_col), below)
+    uplifted = F.aggregate("uplifts", floored.cast("double"), lambda value, factor: value * factor)
+    return joined.withColumn(out_col, F.when(F.col("uplifts").isNull(), floored).otherwise(uplifted)).drop("_day", "uplifts")
 
 
 def with_holiday_factor(df: DataFrame, factors: DataFrame, keys: dict[str, str], value_col: str, out_col: str) -> DataFrame:

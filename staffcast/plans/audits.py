@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from staffcast.functions.dates import calendar_date, utc_calendar_date
 from staffcast.functions.text import is_decimal_digits
 from staffcast.operators.hierarchy import voice_directory
+from staffcast.session import scratch_path
 from staffcast.sources.tables import read_table
 
 COUNT_COLUMNS = (
@@ -168,9 +169,11 @@ def write_quarantine(bad: DataFrame, path: str) -> None:
 
 
 def export_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bad export rows per file and reason."""
+    """Write bad export rows to a new quarantine table in the shared folder; count them per file and reason."""
     _, bad = split_valid(read_table(spark, data_dir, "queue_exports"))
-    return bad.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("bad_rows"))
+    path = scratch_path(spark, "quarantine")
+    write_quarantine(bad, path)
+    return spark.read.schema(bad.schema).parquet(path).groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("bad_rows"))
 
 
 def column_map_audit(spark: SparkSession, data_dir: str) -> DataFrame:

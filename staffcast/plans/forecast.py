@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staffcast.functions.dates import aligned_prior_date
 from staffcast.operators import timeseries as ts
-from staffcast.operators.adjust import UpliftRules, adjust
+from staffcast.operators.adjust import with_adjusted
 from staffcast.operators.evaluation import (
     METRIC_COLUMNS,
     forecast_table,
@@ -30,6 +30,8 @@ from staffcast.sources.tables import read_table
 
 GROUP = vs.GROUP
 REPORT_FROM = dt.date(2025, 1, 1)
+#: Uplift layers of the report; later ones are optional.
+REPORT_LAYERS = (1, 2)
 BASELINES = ("weekday_mean", "last_year")
 
 
@@ -37,12 +39,16 @@ BASELINES = ("weekday_mean", "last_year")
 # Shared preparation
 
 
-def split_panel(spark: SparkSession, data_dir: str, leak_free: bool = False) -> DataFrame:
+def split_panel(spark: SparkSession, data_dir: str, leak_free: bool = False, cleaned: bool = False) -> DataFrame:
     """Smoothed history with its train/holdout tag.
 
-    With ``leak_free``, the two sides of the cutoff are smoothed separately.
+    With ``leak_free``, the two sides of the cutoff are smoothed separately. With ``cleaned``,
+    outliers are replaced before smoothing.
     """
-    series = vs.daily_volume_series(spark, data_dir)
+    if cleaned:
+        series = vs.clean_outliers(spark, data_dir).select(GROUP, "date", F.col("cleaned").alias("volume"))
+    else:
+        series = vs.daily_volume_series(spark, data_dir)
     split, cutoff = vs.split_history(vs.smoothed(series))
     if leak_free and cutoff is not None:
         split, _ = vs.split_history(vs.smoothed(series, separate_after=cutoff), cutoff=cutoff)
@@ -157,9 +163,7 @@ def learned_leaderboard(spark: SparkSession, data_dir: str, models: tuple[str, .
     train = split.where(F.col("split") == "train").select(GROUP, "date", "weekday_avg")
     wide = _holdout(split).select(GROUP, "date", "actual")
     for m in models:
-        pred = fit_model(m, train, GROUP, "date", "weekday_avg").predict(wide.select(GROUP, "date", "actual"))
-        pred = pred.select(F.col(GROUP).alias("_g"), F.col("date").alias("_d"), F.col("prediction").alias(m))
-        wide = wide.join(pred, wide[GROUP].eqNullSafe(pred["_g"]) & (wide["date"] == pred["_d"]), "left").drop("_g", "_d")
+        wide = fit_model(m, train, GROUP, "date", "weekday_avg").predict(wide).withColumnRenamed("prediction", m)
     members = tuple(m for m in ENSEMBLE_MEMBERS if m in models)
     names = models
     if members:
@@ -171,17 +175,14 @@ def learned_leaderboard(spark: SparkSession, data_dir: str, models: tuple[str, .
 def ensemble_future(
     spark: SparkSession, data_dir: str, members: tuple[str, ...] = ENSEMBLE_MEMBERS, end: dt.date = vs.FORECAST_END
 ) -> DataFrame:
-    """Refit the members on all history and forecast every future day as their unweighted mean."""
-    split = split_panel(spark, data_dir)
+    """Refit the members on all history, cleaned of outliers, and forecast every future day as their mean."""
+    split = split_panel(spark, data_dir, cleaned=True)
     history = split.select(GROUP, "date", "weekday_avg")
     series = vs.daily_volume_series(spark, data_dir).select(GROUP, "date", "volume")
     frame = ts.future_frame(series, [GROUP], "date", vs.horizon_days(series, end), ["volume"])
-    future = frame.where(F.col("is_future")).select(GROUP, "date")
-    wide = future
+    wide = frame.where(F.col("is_future")).select(GROUP, "date")
     for m in members:
-        pred = fit_model(m, history, GROUP, "date", "weekday_avg").predict(future)
-        pred = pred.select(F.col(GROUP).alias("_g"), F.col("date").alias("_d"), F.col("prediction").alias(m))
-        wide = wide.join(pred, wide[GROUP].eqNullSafe(pred["_g"]) & (wide["date"] == pred["_d"]), "left").drop("_g", "_d")
+        wide = fit_model(m, history, GROUP, "date", "weekday_avg").predict(wide).withColumnRenamed("prediction", m)
     return mean_ensemble(wide, members, "forecast")
 
 
@@ -200,7 +201,7 @@ def report_rows(spark: SparkSession, data_dir: str, end: dt.date = vs.FORECAST_E
     return ts.future_frame(typed, [GROUP], "date", vs.horizon_days(typed, end), ["volume"])
 
 
-def forecast_report(rows: DataFrame, forecast: DataFrame, rules: UpliftRules, run_year: int = vs.RUN_YEAR) -> DataFrame:
+def forecast_report(rows: DataFrame, forecast: DataFrame, rules: DataFrame, run_year: int = vs.RUN_YEAR) -> DataFrame:
     """The reported table per brand and day: actual and adjusted forecast volume with two prior years.
 
     ``rows`` has ``Staff_group``, ``date`` and ``volume`` (repeats allowed);
@@ -211,7 +212,7 @@ def forecast_report(rows: DataFrame, forecast: DataFrame, rules: UpliftRules, ru
         F.col(GROUP).alias("_g"), F.col("date").alias("_d"), F.col("forecast")
     )
     joined = rows.join(fc, rows[GROUP].eqNullSafe(fc["_g"]) & (rows["date"] == fc["_d"]), "left")
-    adjusted = joined.withColumn("forecast", adjust(F.col("forecast"), F.col("date"), rules))
+    adjusted = with_adjusted(joined, rules, "forecast", "date", "forecast", REPORT_LAYERS)
     return _report_from_adjusted(adjusted.drop("_g", "_d"), run_year)
 
 
@@ -219,9 +220,9 @@ def final_forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report with the volume itself standing in for the forecast (layers 1 and 2 of the rules)."""
     rows = report_rows(spark, data_dir)
     # The stand-in forecast is each row's own volume, so it is attached per row.
-    rules = UpliftRules.from_table(read_table(spark, data_dir, "uplift_rules"), layers=(1, 2))
+    rules = read_table(spark, data_dir, "uplift_rules")
     fc = rows.withColumn("forecast", F.when(F.col("date") >= F.lit(REPORT_FROM), F.col("volume")))
-    adjusted = fc.withColumn("forecast", adjust(F.col("forecast"), F.col("date"), rules))
+    adjusted = with_adjusted(fc, rules, "forecast", "date", "forecast", REPORT_LAYERS)
     return _report_from_adjusted(adjusted)
 
 
@@ -266,22 +267,21 @@ def adjust_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         prior, probe[GROUP].eqNullSafe(prior["_g"]) & (probe["_a"] == prior["_d"]) & F.col("is_future"), "left"
     )
     forecast = F.when(F.col("is_future"), F.col("_prior")).otherwise(F.col("volume"))
-    rules = UpliftRules.from_table(read_table(spark, data_dir, "uplift_rules"))
-    out = joined.withColumn("forecast", forecast)
-    return out.select(GROUP, "date", "forecast", adjust(F.col("forecast"), F.col("date"), rules).alias("adjusted"))
+    out = joined.select(GROUP, "date", forecast.alias("forecast"))
+    return with_adjusted(out, read_table(spark, data_dir, "uplift_rules"), "forecast", "date", "adjusted")
 
 
 def volume_forecast(spark: SparkSession, data_dir: str, members: tuple[str, ...] = ENSEMBLE_MEMBERS) -> DataFrame:
     """The full forecast job: ensemble forecast, business adjustments and prior-year comparison.
 
-    From ``REPORT_FROM`` to the last observed day the forecast is the smoothed
-    actual; after it, the mean of the members refitted on all history.
+    Outliers are cleaned first. From ``REPORT_FROM`` to the last observed day the forecast is
+    the smoothed actual; after it, the mean of the members refitted on all history.
     """
-    split = split_panel(spark, data_dir)
+    split = split_panel(spark, data_dir, cleaned=True)
     smoothed_actual = split.select(GROUP, "date", F.col("weekday_avg").alias("forecast"))
     future = ensemble_future(spark, data_dir, members).select(GROUP, "date", "forecast")
     forecast = forecast_table(smoothed_actual, future, "ensemble").select(GROUP, "date", "forecast")
-    rules = UpliftRules.from_table(read_table(spark, data_dir, "uplift_rules"), layers=(1, 2))
+    rules = read_table(spark, data_dir, "uplift_rules")
     return forecast_report(report_rows(spark, data_dir), forecast, rules)
 
 

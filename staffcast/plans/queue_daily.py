@@ -35,6 +35,7 @@ from staffcast.operators.columns import sort_hierarchy
 from staffcast.operators.hierarchy import HIERARCHY, attach_hierarchy
 from staffcast.operators.rollups import complete_calendar, date_bounds, sum_by
 from staffcast.operators.timeseries import prior_year_lags
+from staffcast.session import scratch_path
 from staffcast.sources.tables import read_table
 
 DAILY_EXTRACT_COLUMNS = (INTERACTION_DATE, *HIERARCHY, "channel", ADJUSTED)
@@ -173,11 +174,21 @@ def daily_rollup_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
     return sparse_rollup(load_conformed(spark, data_dir), read_table(spark, data_dir, "queue_directory"))
 
 
-def queue_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gap-free daily table of adjusted offered calls per continent, country, brand and category."""
+def load_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap-free daily table of adjusted offered calls, as the jobs below use it."""
     return daily_volume_table(load_conformed(spark, data_dir), read_table(spark, data_dir, "queue_directory"))
 
 
+def queue_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the gap-free daily extract to a new table in the shared folder, and return it.
+
+    It has the adjusted offered calls per continent, country, brand and category.
+    """
+    path = scratch_path(spark, "daily-extract")
+    write_daily_extract(load_daily_volume(spark, data_dir), path)
+    return spark.read.parquet(path)
+
+
 def queue_series_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last day with traffic and the number of such days, per hierarchy group."""
     sparse = daily_rollup_sparse(spark, data_dir)
@@ -192,24 +203,24 @@ def daily_total_excluding_brand(
     spark: SparkSession, data_dir: str, start: dt.date = dt.date(2025, 1, 1), excluded_brand: str = "Retention"
 ) -> DataFrame:
     """Adjusted offered calls per day from ``start``, leaving out one brand (compared exactly)."""
-    daily = queue_daily_volume(spark, data_dir)
+    daily = load_daily_volume(spark, data_dir)
     kept = daily.where((F.col(INTERACTION_DATE) >= F.lit(start)) & (F.col("brand") != F.lit(excluded_brand)))
     return kept.groupBy(INTERACTION_DATE).agg(F.sum(ADJUSTED).alias("volume"))
 
 
 def queue_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjusted offered calls per continent, country, brand, year and month of the daily table."""
-    return monthly_group_totals(queue_daily_volume(spark, data_dir))
+    return monthly_group_totals(load_daily_volume(spark, data_dir))
 
 
 def holiday_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily calls multiplied by the holiday factor of their continent, country and day."""
-    return apply_holiday_factors(queue_daily_volume(spark, data_dir), read_table(spark, data_dir, "holiday_factors"))
+    return apply_holiday_factors(load_daily_volume(spark, data_dir), read_table(spark, data_dir, "holiday_factors"))
 
 
 def operating_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opening and closing time of each day of the daily table."""
-    dates = queue_daily_volume(spark, data_dir).select(INTERACTION_DATE).distinct()
+    dates = load_daily_volume(spark, data_dir).select(INTERACTION_DATE).distinct()
     return opening_hours(dates)
 
 
@@ -218,7 +229,7 @@ def queue_prior_year_comparison(
 ) -> DataFrame:
     """Each brand's daily calls beside the same weekday in each of ``depth`` earlier years."""
     keys = ["continent", "country", "brand"]
-    per_brand = sum_by(queue_daily_volume(spark, data_dir), [*keys, INTERACTION_DATE], [ADJUSTED]).withColumnRenamed(
+    per_brand = sum_by(load_daily_volume(spark, data_dir), [*keys, INTERACTION_DATE], [ADJUSTED]).withColumnRenamed(
         ADJUSTED, "volume"
     )
     return prior_year_lags(

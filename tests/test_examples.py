@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from staffcast.functions.dates import aligned_prior_date, parse_day_text
 from staffcast.functions.numeric import percent_text_to_number
 from staffcast.operators import timeseries as ts
-from staffcast.operators.adjust import UpliftRules, adjust
+from staffcast.operators.adjust import with_adjusted
 from staffcast.operators.conform import ColumnMapping, conform_exports
 from staffcast.operators.evaluation import naive_scale, pooled_accuracy
 from staffcast.operators.roster import active_front_line, headcount
@@ -167,8 +167,9 @@ RULES_DDL = "layer int, priority int, start_date date, end_date date, weekday in
     ],
 )
 def test_floor_and_layered_uplifts(spark, day, value, expected):
-    rules = UpliftRules.from_table(spark.createDataFrame(RULES, RULES_DDL))
-    got = spark.createDataFrame([(day, value)], "d date, v double").select(adjust(F.col("v"), F.col("d"), rules)).first()[0]
+    rules = spark.createDataFrame(RULES, RULES_DDL)
+    row = spark.createDataFrame([(day, value)], "d date, v double")
+    got = with_adjusted(row, rules, "v", "d", "adjusted").first()["adjusted"]
     assert got == (None if expected is None else pytest.approx(expected))
 
 
