@@ -26,6 +26,7 @@ from staffcast.operators.evaluation import (
 )
 from staffcast.operators.forecasting import ENSEMBLE_MEMBERS, MODELS, ModelSettings, fit_model
 from staffcast.plans import volume_series as vs
+from staffcast.session import stored
 from staffcast.sources.tables import read_table
 
 GROUP = vs.GROUP
@@ -191,6 +192,33 @@ def forecast_future(spark: SparkSession, data_dir: str) -> DataFrame:
     return ensemble_future(spark, data_dir)
 
 
+def submodel_forecasts(
+    spark: SparkSession, data_dir: str, members: tuple[str, ...] = ENSEMBLE_MEMBERS, z: float = 1.96
+) -> DataFrame:
+    """History, holdout and future predictions of each ensemble member in one table.
+
+    ``key`` is ``actual``, ``holdout`` or ``future``. Holdout rows carry the residual of the model
+    that was trained up to the cutoff; its root mean square sets the bounds of all predictions.
+    """
+    split = stored(split_panel(spark, data_dir, cleaned=True), "smoothed-history")
+    train = split.where("split = 'train'").select(GROUP, "date", "weekday_avg")
+    wide = _holdout(split).select(GROUP, "date", "actual")
+    for m in members:
+        wide = fit_model(m, train, GROUP, "date", "weekday_avg").predict(wide).withColumnRenamed("prediction", m)
+    held = wide.unpivot([GROUP, "date", "actual"], list(members), "model", "value")
+    held = stored(held.withColumn("residual", F.col("actual") - F.col("value")).drop("actual"), "holdout-forecasts")
+    future = ensemble_future(spark, data_dir, members).unpivot([GROUP, "date"], list(members), "model", "value")
+    margins = held.groupBy("model").agg((F.lit(z) * F.sqrt(F.avg(F.pow("residual", F.lit(2))))).alias("margin"))
+    predicted = held.withColumn("key", F.lit("holdout")).unionByName(future.withColumn("key", F.lit("future")), True)
+    predicted = predicted.join(margins, "model", "left").withColumns(
+        {"lower": F.col("value") - F.col("margin"), "upper": F.col("value") + F.col("margin")}
+    )
+    actual = split.select(GROUP, "date", F.col("weekday_avg").alias("value"), F.lit("actual").alias("key"))
+    return predicted.unionByName(actual, True).select(
+        "model", "key", GROUP, "date", "value", "residual", "lower", "upper"
+    )
+
+
 # ---------------------------------------------------------------------------
 # Adjusted report
 

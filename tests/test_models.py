@@ -102,3 +102,31 @@ def test_forecast_table_stacks_actuals_and_predictions(spark):
     pred = spark.createDataFrame([("g", dt.date(2025, 1, 2), 6.0, 4.0)], "g string, date date, value double, lower double")
     rows = sorted(tuple(r) for r in forecast_table(actual, pred, "gbt").select("key", "model", "date", "value", "lower").collect())
     assert rows == [("actual", "actual", dt.date(2025, 1, 1), 5.0, None), ("prediction", "gbt", dt.date(2025, 1, 2), 6.0, 4.0)]
+
+
+def test_submodel_forecasts_carry_residuals_and_bounds(spark, sf001):
+    rows = forecast.submodel_forecasts(spark, sf001).toPandas()
+    assert not rows.duplicated(["model", "key", "Staff_group", "date"]).any()
+    actual = rows[rows["key"] == "actual"].set_index(["Staff_group", "date"])["value"]
+    assert rows.loc[rows["key"] == "actual", ["model", "residual", "lower", "upper"]].isna().all(axis=None)
+    for _, of_model in rows[rows["key"] != "actual"].groupby("model"):
+        held = of_model[of_model["key"] == "holdout"]
+        smoothed = actual.loc[list(zip(held["Staff_group"], held["date"], strict=True))].to_numpy()
+        assert abs(held["residual"] - (smoothed - held["value"])).max() < 1e-6
+        margin = 1.96 * (held["residual"] ** 2).mean() ** 0.5
+        assert abs(of_model["upper"] - of_model["value"] - margin).max() < 1e-6
+        assert abs(of_model["value"] - of_model["lower"] - margin).max() < 1e-6
+        assert (of_model["key"] == "future").any()
+
+
+def test_many_uplift_rules_keep_the_lowest_priority_of_each_layer(spark):
+    from staffcast.operators.adjust import with_adjusted
+
+    day = dt.date(2025, 3, 3)
+    rules = spark.range(12_000).selectExpr(
+        "1 as layer", "cast(id as int) as priority", "date'2025-03-01' as start_date", "date'2025-03-05' as end_date",
+        "cast(if(id = 0, 1, null) as int) as weekday", "double(id + 1) as factor",
+    )
+    row = spark.createDataFrame([(day, 10.0), (dt.date(2025, 3, 9), 10.0), (None, 10.0)], "d date, v double")
+    got = {r["d"]: r["out"] for r in with_adjusted(row, rules, "v", "d", "out").collect()}
+    assert got == {day: 20.0, dt.date(2025, 3, 9): 10.0, None: 10.0}
