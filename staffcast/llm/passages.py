@@ -18,6 +18,7 @@ from staffcast.sources.tables import read_table
 
 #: Sentences with more words than this are cut, so that one long sentence has runs too.
 LONGEST = 20
+_ODD = 0x9E3779B97F4A7C15
 _ENDS = np.isin(np.arange(256), np.frombuffer(b".!?", np.uint8))
 
 
@@ -45,20 +46,28 @@ def sentences(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, byt
 
 
 def runs(hashes: np.ndarray, lengths: np.ndarray, least_sentences: int, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each sentence that starts one: hash, first sentence and end of the shortest run.
+    """Hash, first sentence and end of the shortest runs from and up to each sentence.
 
-    A run has ``least_sentences`` or more and ``least_words`` words or more.
+    A run has ``least_sentences`` or more and ``least_words`` words or more. The runs that start
+    in a repeated passage cover it but for its last sentences; the run that ends with it has those.
     """
     n = len(hashes)
     upto = np.concatenate(([0], np.cumsum(lengths)))
-    first = np.arange(n)
-    stop = np.maximum(np.searchsorted(upto, upto[:-1] + least_words), first + least_sentences)
-    first, stop = first[stop <= n], stop[stop <= n]
-    value = np.zeros(len(first), np.uint64)
-    for k in range(int((stop - first).max(initial=0))):
-        on = first + k < stop
-        value[on] = mix(value[on] * np.uint64(0x9E3779B97F4A7C15) + hashes[first[on] + k])
-    return value, first, stop
+    place = np.arange(n)
+    stop = np.maximum(np.searchsorted(upto, upto[:-1] + least_words), place + least_sentences)
+    first = np.minimum(np.searchsorted(upto, upto[1:] - least_words, "right") - 1, place + 1 - least_sentences)
+    back = first >= 0
+    back[back] = stop[first[back]] != place[back] + 1  # the others are listed already
+    first, stop = np.concatenate((place[stop <= n], first[back])), np.concatenate((stop[stop <= n], place[back] + 1))
+    # Sums of hashes times powers of an odd number: a difference of two, shifted back, is a run's hash.
+    power, inverse = _powers(n)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * power)))
+    return mix((sums[stop] - sums[first]) * inverse[first]), first, stop
+
+
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of an odd number and of its inverse, modulo 2 ** 64."""
+    return tuple(np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(n, x, np.uint64))))[:n] for x in (_ODD, pow(_ODD, -1, 2**64)))
 
 
 def _listed(batches: Iterator[pa.RecordBatch], least_sentences: int, least_words: int) -> Iterator[pa.RecordBatch]:
