@@ -1,7 +1,8 @@
 """Removal of passages that repeat across a corpus.
 
 Each run of consecutive sentences is hashed. Where a run occurs again, in another text or
-further down the same one, the sentences of all occurrences but the first are removed.
+further down the same one, the sentences of all occurrences but the first are removed. Long
+sentences are compared word by word, so a passage is found wherever in them it begins.
 """
 
 from __future__ import annotations
@@ -16,53 +17,54 @@ from pyspark.sql import functions as F
 from staffcast.llm.words import mix, words
 from staffcast.sources.tables import read_table
 
-#: Sentences with more words than this are cut, so that one long sentence has runs too.
+#: In sentences with more words than this, each word is a part of its own.
 LONGEST = 20
 _ODD = 0x9E3779B97F4A7C15
 _ENDS = np.isin(np.arange(256), np.frombuffer(b".!?", np.uint8))
 
 
-def sentences(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, bytes]:
-    """Hash, number of words and first byte of each sentence, and the text's bytes.
+def parts(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, bytes]:
+    """The words' hashes; first word, first byte and sentence of each part; and the text's bytes.
 
-    A sentence ends after a word that ends in ``.``, ``!`` or ``?``, or at a line break. Its
-    hash depends on its words alone, with A-Z in lower case.
+    A sentence ends after a word that ends in ``.``, ``!`` or ``?``, or at a line break. It is
+    one part, or as many as it has words if these are more than ``LONGEST``. Hashes take A-Z in
+    lower case.
     """
     data = (text or "").encode("utf-8", "replace")
     hashes, starts, stops = words(text)
     n = len(hashes)
     if not n:
-        return hashes, starts, starts, data
+        return hashes, starts, starts, starts, data
     raw = np.frombuffer(data, np.uint8)
-    lines = np.cumsum(raw == 10)
+    breaks = np.flatnonzero(raw == 10)
     begins = np.ones(n, bool)
-    begins[1:] = _ENDS[raw[stops[:-1] - 1]] | (lines[starts[1:]] != lines[starts[:-1]])
-    first = np.flatnonzero(begins)
-    inside = np.arange(n) - np.repeat(first, np.diff(np.append(first, n)))
-    first = np.flatnonzero(inside % LONGEST == 0)
-    place = np.arange(n) - np.repeat(first, np.diff(np.append(first, n)))
-    sums = np.add.reduceat(mix(hashes + place.astype(np.uint64)), first)
-    return mix(sums), np.diff(np.append(first, n)), starts[first], data
+    lines = np.searchsorted(breaks, starts)
+    begins[1:] = _ENDS[raw[stops[:-1] - 1]] | (lines[1:] != lines[:-1])
+    sentence = np.cumsum(begins) - 1
+    first = np.flatnonzero(begins | (np.bincount(sentence) > LONGEST)[sentence])
+    return hashes, first, starts[first], sentence[first], data
 
 
-def runs(hashes: np.ndarray, lengths: np.ndarray, least_sentences: int, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first sentence and end of the shortest runs from and up to each sentence.
+def runs(hashes: np.ndarray, begins: np.ndarray, least_parts: int, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first part and end of the shortest runs from and up to each part, in order of place.
 
-    A run has ``least_sentences`` or more and ``least_words`` words or more. The runs that start
-    in a repeated passage cover it but for its last sentences; the run that ends with it has those.
+    A run has ``least_parts`` or more and ``least_words`` words or more. The runs that start in
+    a repeated passage cover it but for its last parts; the run that ends with it has those.
     """
-    n = len(hashes)
-    upto = np.concatenate(([0], np.cumsum(lengths)))
+    n = len(begins)
+    upto = np.append(begins, len(hashes))
     place = np.arange(n)
-    stop = np.maximum(np.searchsorted(upto, upto[:-1] + least_words), place + least_sentences)
-    first = np.minimum(np.searchsorted(upto, upto[1:] - least_words, "right") - 1, place + 1 - least_sentences)
+    stop = np.maximum(np.searchsorted(upto, upto[:-1] + least_words), place + least_parts)
+    first = np.minimum(np.searchsorted(upto, upto[1:] - least_words, "right") - 1, place + 1 - least_parts)
     back = first >= 0
     back[back] = stop[first[back]] != place[back] + 1  # the others are listed already
     first, stop = np.concatenate((place[stop <= n], first[back])), np.concatenate((stop[stop <= n], place[back] + 1))
+    order = np.argsort((first << 32) + stop, kind="stable")
+    first, stop = first[order], stop[order]
     # Sums of hashes times powers of an odd number: a difference of two, shifted back, is a run's hash.
-    power, inverse = _powers(n)
+    power, inverse = _powers(len(hashes))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * power)))
-    return mix((sums[stop] - sums[first]) * inverse[first]), first, stop
+    return mix((sums[upto[stop]] - sums[upto[first]]) * inverse[upto[first]]), first, stop
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,69 +74,69 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _listed(batches: Iterator[pa.RecordBatch], least_sentences: int, least_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parts, held = [], 0
+        listed, held = [], 0
         for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
             if doc is not None:
-                hashes, lengths, *_ = sentences(text.as_py())
-                value, first, stop = runs(hashes, lengths, least_sentences, least_words)
-                parts.append((value.view(np.int64), np.full(len(value), doc), first, stop))
+                hashes, begins, *_ = parts(text.as_py())
+                value, *_ = runs(hashes, begins, least_sentences, least_words)
+                listed.append((value.view(np.int64), np.full(len(value), doc), np.arange(len(value))))
                 held += len(value)
             if held > 200_000:
-                yield _batch(parts)
-                parts, held = [], 0
+                yield _batch(listed)
+                listed, held = [], 0
         if held:
-            yield _batch(parts)
+            yield _batch(listed)
 
 
-def _batch(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    columns = [np.concatenate(x) for x in zip(*parts, strict=True)]
-    types = (np.int64, np.int64, np.int32, np.int32)
+def _batch(listed: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    columns = [np.concatenate(x) for x in zip(*listed, strict=True)]
+    types = (np.int64, np.int64, np.int32)
     return pa.RecordBatch.from_arrays(
-        [pa.array(c.astype(t)) for c, t in zip(columns, types, strict=True)], ["run", "doc_id", "first", "stop"]
+        [pa.array(c.astype(t)) for c, t in zip(columns, types, strict=True)], ["run", "doc_id", "nth"]
     )
 
 
 def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by run, document and place: all but the first of each run."""
-    run = doc = first = None
+    run = doc = nth = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        runs_, docs, firsts = (batch.column(i).to_numpy() for i in range(3))
+        runs_, docs, nths = (batch.column(i).to_numpy() for i in range(3))
         new = np.concatenate(([run is None or runs_[0] != run], runs_[1:] != runs_[:-1]))
         heads = np.flatnonzero(new)
         at = np.searchsorted(heads, np.arange(len(runs_)), "right") - 1
         if len(heads):
             of_doc = np.where(at >= 0, docs[heads[np.maximum(at, 0)]], -1 if doc is None else doc)
-            of_first = np.where(at >= 0, firsts[heads[np.maximum(at, 0)]], -1 if first is None else first)
-            doc_, first_ = docs[heads[-1]], firsts[heads[-1]]
+            of_nth = np.where(at >= 0, nths[heads[np.maximum(at, 0)]], -1 if nth is None else nth)
+            doc_, nth_ = docs[heads[-1]], nths[heads[-1]]
         else:
-            of_doc, of_first = np.full(len(docs), doc), np.full(len(docs), first)
-            doc_, first_ = doc, first
-        run, doc, first = runs_[-1], doc_, first_
-        later = (docs != of_doc) | (firsts != of_first)
-        yield batch.select(["doc_id", "first", "stop"]).filter(pa.array(later))
+            of_doc, of_nth = np.full(len(docs), doc), np.full(len(docs), nth)
+            doc_, nth_ = doc, nth
+        run, doc, nth = runs_[-1], doc_, nth_
+        later = (docs != of_doc) | (nths != of_nth)
+        yield batch.select(["doc_id", "nth"]).filter(pa.array(later))
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], least_sentences: int, least_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, removed = [], []
-        for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
-            text, spans = text.as_py(), spans.as_py()
-            if not spans:
+        for text, repeated in zip(batch.column("text"), batch.column("repeated"), strict=True):
+            text, repeated = text.as_py(), repeated.as_py()
+            if not repeated:
                 texts.append(text)
                 removed.append(0)
                 continue
-            _, _, starts, data = sentences(text)
-            covered = np.zeros(len(starts) + 1, np.int64)
-            for code in spans:
-                covered[code >> 32] += 1
-                covered[code & 0xFFFFFFFF] -= 1
+            hashes, begins, starts, sentence, data = parts(text)
+            _, first, stop = runs(hashes, begins, least_sentences, least_words)
+            n = len(starts) + 1
+            covered = np.bincount(first[repeated], minlength=n) - np.bincount(stop[repeated], minlength=n)
             gone = np.cumsum(covered)[:-1] > 0
-            edges = [*starts.tolist(), len(data)]
-            kept = [data[edges[i] : edges[i + 1]] for i in np.flatnonzero(~gone)]
+            edges = np.append(starts, len(data))
+            turns = np.flatnonzero(np.diff(np.concatenate(([True], gone, [True]))))
+            kept = [data[edges[i] : edges[j]] for i, j in zip(turns[::2], turns[1::2], strict=True)]
             texts.append(b"".join(kept).decode("utf-8").strip())
-            removed.append(int(gone.sum()))
+            removed.append(len(np.unique(sentence[gone])))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(removed, pa.int64())],
             ["doc_id", "text", "n_removed"],
@@ -145,22 +147,24 @@ def remove_repeated_passages(documents: DataFrame, least_sentences: int = 2, lea
     """Cut every passage that occurred before, in order of ``doc_id`` and place in the text.
 
     ``documents`` has ``doc_id`` and ``text``. Returns ``doc_id``, the ``text`` that is left
-    and ``n_removed``, its number of removed sentences. A text of which nothing is left is
+    and ``n_removed``, its number of sentences that were removed in whole or, if they have more
+    than ``LONGEST`` words, in part; there each word counts towards ``least_sentences``. A text of which nothing is left is
     empty; a null text stays null. Rows with a null id are neither compared nor changed. Rows
     that repeat an id and a text count as one document.
     """
     docs = documents.select("doc_id", "text")
     later = (
         docs.mapInArrow(
-            lambda batches: _listed(batches, least_sentences, least_words), "run bigint, doc_id bigint, first int, stop int"
+            lambda batches: _listed(batches, least_sentences, least_words), "run bigint, doc_id bigint, nth int"
         )
         .repartition("run")
-        .sortWithinPartitions("run", "doc_id", "first")
-        .mapInArrow(_later, "doc_id bigint, first int, stop int")
+        .sortWithinPartitions("run", "doc_id", "nth")
+        .mapInArrow(_later, "doc_id bigint, nth int")
+    )
+    repeated = later.groupBy("doc_id").agg(F.collect_set("nth").alias("repeated"))
+    return docs.join(repeated, "doc_id", "left").mapInArrow(
+        lambda batches: _cut(batches, least_sentences, least_words), "doc_id bigint, text string, n_removed bigint"
     )
-    code = F.shiftleft(F.col("first").cast("bigint"), 32) + F.col("stop")
-    spans = later.groupBy("doc_id").agg(F.collect_set(code).alias("spans"))
-    return docs.join(spans, "doc_id", "left").mapInArrow(_cut, "doc_id bigint, text string, n_removed bigint")
 
 
 def without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
