@@ -4,13 +4,15 @@ A page's text is cut into blocks, each with the path of tags that leads to it. M
 adverts have short texts with little punctuation along their paths, while the paragraphs of
 an article share a path that holds long ones. For every path the text length per node and the
 punctuation per node are taken, smoothed over the page, and multiplied; paths above a
-threshold hold content, and with them what stands in the same container.
+threshold hold content, and with them what stands in the same container. Elements named like a
+menu or a comment list are left out, unless they hold nearly all of the page's prose.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -47,6 +49,10 @@ _NOT_CONTENT_NAMES = re.compile(
     re.I,
 )
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，]")
+#: In doubtful places, punctuated text counts as prose from this many characters outside links on.
+_PROSE = 50
+#: An element whose name speaks against it holds the article if it has this many times the other prose.
+_WRAPS = 4
 
 
 @dataclass
@@ -55,12 +61,13 @@ class Block:
     text: str
     linked: int  # characters inside links
     excluded: bool  # below an element that never holds content
+    doubtful: tuple[int, ...] = ()  # the elements around it, outermost first, whose names speak against content
 
 
 def blocks(page: str) -> list[Block]:
     """The page's texts in order, one for each run of text between block-level tags."""
     found: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, tag with its names, whether content can stand here
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = []  # tag, tag with its names, and a block's last two fields
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -68,7 +75,7 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append(Block(tuple(s[1] for s in stack), text, linked, bool(stack) and stack[-1][2]))
+            found.append(Block(tuple(s[1] for s in stack), text, linked, *(stack[-1][2:] if stack else (False, ()))))
         parts.clear()
         linked = 0
 
@@ -105,10 +112,37 @@ def blocks(page: str) -> list[Block]:
         if tag in _EMPTY:
             continue
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(token["rest"]))
-        barred = tag in _NOT_CONTENT or tag not in ("html", "body", "main", "article") and bool(_NOT_CONTENT_NAMES.search(names))
-        stack.append((tag, f"{tag}.{names}" if names else tag, barred or bool(stack) and stack[-1][2]))
+        barred, doubtful = stack[-1][2:] if stack else (False, ())
+        if tag not in ("html", "body", "main", "article") and _NOT_CONTENT_NAMES.search(names):
+            doubtful = (*doubtful, token.start())
+        stack.append((tag, f"{tag}.{names}" if names else tag, barred or tag in _NOT_CONTENT, doubtful))
     parts.append(page[at:])
     close()
+    return _without_doubtful(found)
+
+
+def _without_doubtful(found: list[Block]) -> list[Block]:
+    """Exclude what doubtful elements hold, but for those that wrap the article."""
+    prose = [
+        (b.doubtful, len(b.text) - b.linked)
+        for b in found
+        if not b.excluded and (not b.doubtful or len(b.text) - b.linked >= _PROSE and _PUNCTUATION.search(b.text))
+    ]
+    wrappers: set[int] = set()
+    while True:
+        outside, held = 0, Counter()
+        for doubtful, size in prose:
+            outermost = next((d for d in doubtful if d not in wrappers), None)
+            if outermost is None:
+                outside += size
+            else:
+                held[outermost] += size
+        most, size = max(held.items(), key=lambda x: x[1], default=(0, 0))
+        if size <= _WRAPS * outside:
+            break
+        wrappers.add(most)
+    for b in found:
+        b.excluded = b.excluded or not wrappers.issuperset(b.doubtful)
     return found
 
 
