@@ -30,6 +30,8 @@ _TOKEN = re.compile(
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_CLASS = re.compile(r"\bclass\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_HREF = re.compile(r"(?:^|[\s\"'/])href\s*=", re.I)
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
@@ -67,9 +69,10 @@ class Block:
 def blocks(page: str) -> list[Block]:
     """The page's texts in order, one for each run of text between block-level tags."""
     found: list[Block] = []
-    stack: list[tuple[str, str, bool, tuple[int, ...]]] = []  # tag, tag with its names, and a block's last two fields
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = []  # tag, tag with its classes, and a block's last two fields
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
+    link_depth = 0  # open elements around the link; it ends with the innermost of them at the latest
 
     def close() -> None:
         nonlocal linked
@@ -80,9 +83,11 @@ def blocks(page: str) -> list[Block]:
         linked = 0
 
     def leave(tags: tuple[str, ...], within: tuple[str, ...] = ()) -> None:
+        nonlocal in_link
         for i in range(len(stack) - 1, -1, -1):
             if stack[i][0] in tags:
                 del stack[i:]
+                in_link = in_link and i >= link_depth
                 return
             if stack[i][0] in within:
                 return
@@ -96,7 +101,7 @@ def blocks(page: str) -> list[Block]:
         if not tag:
             continue
         if tag == "a":
-            in_link = not token["end"]
+            in_link, link_depth = not token["end"] and bool(_HREF.search(token["rest"])), len(stack)
         if tag == "br":
             parts.append(" ")
         if tag in _INLINE or tag in _EMPTY and tag != "hr":
@@ -115,7 +120,8 @@ def blocks(page: str) -> list[Block]:
         barred, doubtful = stack[-1][2:] if stack else (False, ())
         if tag not in ("html", "body", "main", "article") and _NOT_CONTENT_NAMES.search(names):
             doubtful = (*doubtful, token.start())
-        stack.append((tag, f"{tag}.{names}" if names else tag, barred or tag in _NOT_CONTENT, doubtful))
+        classes = names and " ".join(a or b or c for a, b, c in _CLASS.findall(token["rest"]))
+        stack.append((tag, f"{tag}.{classes}" if classes else tag, barred or tag in _NOT_CONTENT, doubtful))
     parts.append(page[at:])
     close()
     return _without_doubtful(found)
@@ -166,6 +172,13 @@ def content_blocks(found: list[Block], width: float = 1.0) -> np.ndarray:
     best = int(np.argmax(fused * np.sqrt(weight)))
     threshold = 0.25 * fused[best]
     containers = {p[:-1] for p, i in places.items() if fused[i] >= threshold and weight[i] >= 0.1 * weight[best]}
+    # small sections beside these are parts of the same article
+    beside = {(c[:-1], c[-1].split(".")[0]) for c in containers if c}
+    containers |= {
+        p[:-1]
+        for p, i in places.items()
+        if len(p) > 1 and (p[:-2], tag := p[-2].split(".")[0]) in beside and (tag == "section" or fused[i] >= threshold)
+    }
     chosen = np.array([any(b.path[: len(c)] == c for c in containers) for b in kept])
     links = np.array([b.linked > 0.6 * len(b.text) for b in kept])
     open_[open_] = chosen & ~links
