@@ -4,7 +4,8 @@ Vectors are placed in overlapping shards around pivots. Each shard, in blocks of
 size, gets a flat graph whose adjacency lists are pruned so that they keep near and far
 neighbours in every direction. The lists that a vector has in several shards are united. A
 greedy search then starts at the medoids of a block and at the vector itself, and expands
-everything within range. Similarities are computed in double precision.
+everything within range. Within the groups that this connects, links are counted by comparing
+all members. Similarities are computed in double precision.
 """
 
 from __future__ import annotations
@@ -130,13 +131,12 @@ def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray
             return labels
 
 
-def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> tuple[DataFrame, DataFrame]:
-    """Search distinct vectors (``vec_id, vector, copies``) for pairs within range.
+def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
+    """Search distinct vectors (``vec_id, vector``) for pairs within range.
 
-    Returns ``vec_id, n_links`` (copies of other vectors within range) and links ``a, b`` that
-    connect all pairs found; the pairs themselves are counted where they are found.
+    Returns links ``a, b`` that connect all pairs found, not the pairs themselves.
     """
-    vectors = cut_lineage(vectors)
+    vectors = cut_lineage(vectors.select("vec_id", "vector"))
     total = vectors.count()
     pivots = choose_pivots(vectors, min(MOST_PIVOTS, 1 + total // 1_000))
 
@@ -147,8 +147,8 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> tuple[DataFrame
             rows["shards"] = [np.flatnonzero(h) for h in held]
             yield rows
 
-    placed = vectors.mapInPandas(place, "vec_id bigint, vector array<double>, copies bigint, shards array<int>")
-    placed = cut_lineage(placed.withColumn("shard", F.explode("shards")))
+    placed = vectors.mapInPandas(place, "vec_id bigint, vector array<double>, shards array<int>")
+    placed = cut_lineage(placed.select("vec_id", "vector", F.explode("shards").alias("shard")))
     blocks = placed.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = cut_lineage(
         placed.join(F.broadcast(blocks), "shard")  # one row for each pivot at most
@@ -170,12 +170,12 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> tuple[DataFrame
     )
 
     def search(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        shard, low, high = key
+        _, low, high = key
         rows = rows.sort_values("vec_id", ignore_index=True)
-        x, ids, copies = unit(np.stack(rows["vector"])), rows["vec_id"].to_numpy(), rows["copies"].to_numpy()
+        x, ids = unit(np.stack(rows["vector"])), rows["vec_id"].to_numpy()
         inside = np.flatnonzero(rows["block"].to_numpy() == low)
         asked = np.flatnonzero(rows["block"].to_numpy() == high)
-        links, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        labels = np.arange(len(ids))
         if len(inside) and len(asked):
             names = ids[inside]
             lists = rows["neighbours"].to_numpy()[inside]
@@ -188,43 +188,63 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> tuple[DataFrame
             graph[row, place] = at
             own = np.arange(len(inside)) if low == high else None
             who, what = range_search(x[inside], graph, x[asked], own, threshold)
-            who, what = asked[who], inside[what]
-            other = who != what
-            who, what = who[other], what[other]
-            labels = merge_labels(labels, who, what)
-            # a pair that shares several shards counts in the first of them
-            held = np.zeros((len(ids), len(pivots)), bool)
-            held[np.repeat(np.arange(len(ids)), [len(s) for s in rows["shards"]]), np.concatenate(rows["shards"].to_numpy())] = True
-            held = held[:, : shard + 1]
-            counts = np.concatenate(
-                [
-                    (held[who[i : i + 10_000]] & held[what[i : i + 10_000]]).argmax(1) == shard
-                    for i in range(0, len(who), 10_000)
-                ]
-                or [np.empty(0, bool)]
-            )
-            np.add.at(links, who[counts], copies[what[counts]])
-            if low != high:
-                np.add.at(links, what[counts], copies[who[counts]])
-        told = (links > 0) | (labels != np.arange(len(ids)))
-        return pd.DataFrame({"vec_id": ids[told], "n_links": links[told], "first": ids[labels[told]]})
+            labels = merge_labels(labels, asked[who], inside[what])
+        told = labels != np.arange(len(ids))
+        return pd.DataFrame({"a": ids[told], "b": ids[labels[told]]})
 
     # every block meets every other block of its shard, itself included
     met = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    found = cut_lineage(
+    return cut_lineage(
         members.join(lists, "vec_id")
         .withColumn("met", met)
         .withColumn("low", F.least("block", "met"))
         .withColumn("high", F.greatest("block", "met"))
         .drop("met", "blocks")
         .groupBy("shard", "low", "high")
-        .applyInPandas(search, "vec_id bigint, n_links bigint, first bigint")
+        .applyInPandas(search, "a bigint, b bigint")
     )
-    return (
-        found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links")),
-        found.select(F.col("vec_id").alias("a"), F.col("first").alias("b")),
+
+
+def count_links(vectors: DataFrame, labels: DataFrame, threshold: float = 0.95) -> DataFrame:
+    """``vec_id, n_links``: copies of other vectors within range, in the same component.
+
+    ``vectors`` has ``vec_id, vector, copies``; ``labels`` has ``node, component`` of all nodes
+    but those that name a component. Large components are compared in blocks, small ones
+    several at a time.
+    """
+    members = cut_lineage(labels.unionByName(labels.select(F.col("component").alias("node"), "component").distinct()))
+    together = 1 + members.count() // BLOCK
+    large = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
+    placed = (
+        vectors.join(members.withColumnRenamed("node", "vec_id"), "vec_id")
+        .join(F.broadcast(large), "component", "left")  # one row for each BLOCK vectors at most
+        .withColumn("alone", F.when(F.col("blocks") > 1, F.col("component")))
+        .withColumn("few", F.when(F.col("blocks").isNull(), F.pmod(F.xxhash64("component"), F.lit(together))))
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
+        .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("low", F.least("block", "met"))
+        .withColumn("high", F.greatest("block", "met"))
+        .drop("met", "blocks")
     )
 
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        x, copies, component = unit(np.stack(rows["vector"])), rows["copies"].to_numpy(float), rows["component"].to_numpy()
+        inside = np.flatnonzero(rows["block"] == rows["low"])
+        asked = np.flatnonzero(rows["block"] == rows["high"])
+        links = np.zeros(len(rows))
+        for at in range(0, len(asked), 256):
+            q = asked[at : at + 256]
+            near = (x[q] @ x[inside].T >= threshold) & (component[q, None] == component[inside]) & (q[:, None] != inside)
+            near = near.astype(float)
+            links[q] += near @ copies[inside]
+            if rows["low"].iloc[0] != rows["high"].iloc[0]:
+                links[inside] += copies[q] @ near
+        return pd.DataFrame({"vec_id": rows["vec_id"], "n_links": links.astype(np.int64)})
+
+    found = placed.groupBy("alone", "few", "low", "high").applyInPandas(compare, "vec_id bigint, n_links bigint")
+    return found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+
 
 def near_duplicate_vectors(table: DataFrame, threshold: float = 0.95) -> DataFrame:
     """Group the rows of ``table`` (``vec_id, embedding``) by cosine similarity.
@@ -238,8 +258,9 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.95) -> DataFra
     distinct = cut_lineage(
         rows.groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     )
-    links, edges = link_vectors(distinct.select(F.col("first").alias("vec_id"), "vector", "copies"), threshold)
-    labels = connected_components(edges)
+    vectors = distinct.select(F.col("first").alias("vec_id"), "vector", "copies")
+    labels = connected_components(link_vectors(vectors, threshold))
+    links = count_links(vectors, labels, threshold)
     groups = (
         distinct.join(links.withColumnRenamed("vec_id", "first"), "first", "left")
         .join(labels.withColumnRenamed("node", "first"), "first", "left")

@@ -42,6 +42,16 @@ def test_near_duplicate_vectors(spark, vectors):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i, _ in ODD)
 
 
+def test_links_are_counted_in_full(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "BLOCK", 150)
+    rng = np.random.default_rng(8)
+    x = np.repeat(rng.normal(size=(30, 16)), [400, *[20] * 29], axis=0)
+    x += rng.normal(size=x.shape) * 0.17
+    near = vector_dedup.unit(x) @ vector_dedup.unit(x).T >= 0.95
+    found = {r["vec_id"]: r["n_links"] for r in vector_dedup.near_duplicate_vectors(_table(spark, x)).collect()}
+    assert [found[i] for i in range(len(x))] == (near.sum(1) - 1).tolist()
+
+
 def test_nearest_vectors(spark, vectors):
     table = _table(spark, vectors)
     found = {}
