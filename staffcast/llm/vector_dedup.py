@@ -5,11 +5,14 @@ size, gets a flat graph whose adjacency lists are pruned so that they keep near
 neighbours in every direction. The lists that a vector has in several shards are united. A
 greedy search then starts at the medoids of a block and at the vector itself, and expands
 everything within range. Within the groups that this connects, links are counted by comparing
-all members. Similarities are computed in double precision.
+all members. A sample of vectors is compared with all others; if links are missing, the search
+is repeated with wider shards. Similarities are computed in double precision.
 """
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +28,13 @@ BLOCK = 1_500
 #: Pivots are sent to every task, so their number is bounded; beyond it, shards have more blocks.
 MOST_PIVOTS = 1_024
 #: A vector is in every shard whose pivot is this close to being its nearest, in cosine.
-OVERLAP = 0.05
+OVERLAP = 0.08
 DEGREE = 16
+#: Vectors whose links are checked, and the share of these that must have been found.
+AUDITED = 1_000
+LEAST_RECALL = 0.99
+
+log = logging.getLogger(__name__)
 
 
 def choose_pivots(vectors: DataFrame, number: int) -> np.ndarray:
@@ -131,7 +139,7 @@ def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray
             return labels
 
 
-def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
+def link_vectors(vectors: DataFrame, threshold: float = 0.95, overlap: float = OVERLAP) -> DataFrame:
     """Search distinct vectors (``vec_id, vector``) for pairs within range.
 
     Returns links ``a, b`` that connect all pairs found, not the pairs themselves.
@@ -143,7 +151,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     def place(batches):
         for rows in batches:
             near = unit(np.stack(rows["vector"])) @ pivots.T
-            held = near >= near.max(1, keepdims=True) - OVERLAP
+            held = near >= near.max(1, keepdims=True) - overlap
             rows["shards"] = [np.flatnonzero(h) for h in held]
             yield rows
 
@@ -246,6 +254,26 @@ def count_links(vectors: DataFrame, labels: DataFrame, threshold: float = 0.95)
     return found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
 
 
+def link_recall(vectors: DataFrame, links: DataFrame, threshold: float = 0.95) -> float:
+    """The share of links that ``links`` counts, for vectors drawn by hash and compared with all."""
+    drawn = vectors.orderBy(F.xxhash64(F.lit("audit"), "vec_id"), "vec_id").limit(AUDITED).select("vec_id", "vector").toPandas()
+    if drawn.empty:
+        return 1.0
+    ids, x = drawn["vec_id"].to_numpy(), unit(np.stack(drawn["vector"]))
+
+    def compare(batches):
+        for rows in batches:
+            near = unit(np.stack(rows["vector"])) @ x.T >= threshold
+            near &= rows["vec_id"].to_numpy()[:, None] != ids
+            n_true = (rows["copies"].to_numpy(float) @ near).astype(np.int64)
+            yield pd.DataFrame({"vec_id": ids[n_true > 0], "n_true": n_true[n_true > 0]})
+
+    true = vectors.mapInPandas(compare, "vec_id bigint, n_true bigint").groupBy("vec_id").agg(F.sum("n_true").alias("n_true"))
+    counted = F.least("n_true", F.coalesce("n_links", F.lit(0)))
+    recall = true.join(links, "vec_id", "left").select(F.sum(counted) / F.sum("n_true")).first()[0]
+    return 1.0 if recall is None else recall  # None: the sample has no links
+
+
 def near_duplicate_vectors(table: DataFrame, threshold: float = 0.95) -> DataFrame:
     """Group the rows of ``table`` (``vec_id, embedding``) by cosine similarity.
 
@@ -259,8 +287,15 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.95) -> DataFra
         rows.groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     )
     vectors = distinct.select(F.col("first").alias("vec_id"), "vector", "copies")
-    labels = connected_components(link_vectors(vectors, threshold))
-    links = count_links(vectors, labels, threshold)
+    overlap = OVERLAP
+    while True:
+        labels = connected_components(link_vectors(vectors, threshold, overlap))
+        links = cut_lineage(count_links(vectors, labels, threshold))
+        recall = link_recall(vectors, links, threshold)
+        log.info("%.4f of the links of sampled vectors found with an overlap of %s", recall, overlap)
+        if recall >= LEAST_RECALL or overlap >= 2:  # then every shard holds every vector
+            break
+        overlap = max(2 * overlap, 0.08)
     groups = (
         distinct.join(links.withColumnRenamed("vec_id", "first"), "first", "left")
         .join(labels.withColumnRenamed("node", "first"), "first", "left")

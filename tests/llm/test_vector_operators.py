@@ -52,6 +52,16 @@ def test_links_are_counted_in_full(spark, monkeypatch):
     assert [found[i] for i in range(len(x))] == (near.sum(1) - 1).tolist()
 
 
+def test_missing_links_widen_the_shards(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "OVERLAP", 0.0)
+    rng = np.random.default_rng(9)
+    x = np.repeat(rng.normal(size=(1500, 8)), 2, axis=0)
+    x[1::2] += rng.normal(size=(1500, 8)) * 0.2
+    links = (vector_dedup.unit(x) @ vector_dedup.unit(x).T >= 0.95).sum() - len(x)
+    found = vector_dedup.near_duplicate_vectors(_table(spark, x)).agg({"n_links": "sum"}).first()[0]
+    assert 0.98 * links <= found <= links
+
+
 def test_nearest_vectors(spark, vectors):
     table = _table(spark, vectors)
     found = {}
