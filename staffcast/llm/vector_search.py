@@ -38,12 +38,26 @@ def squared_distances(x: np.ndarray) -> np.ndarray:
     return np.maximum(apart, 0)
 
 
+def _packed(x: np.ndarray, typical: float) -> list[bytes]:
+    """Each row in single precision with a scale of its own, in units of ``typical``."""
+    own = np.abs(x).max(axis=1, keepdims=True)
+    with np.errstate(over="ignore"):
+        scale = np.minimum(own / typical, 1e150)  # squares stay finite
+    return [s.tobytes() + v.tobytes() for s, v in zip(scale, (x / own).astype(np.float32), strict=True)]
+
+
+def _unpacked(rows: list[bytes]) -> np.ndarray:
+    width = (len(rows[0]) - 8) // 4
+    held = np.frombuffer(b"".join(rows), np.dtype([("scale", np.float64), ("parts", np.float32, (width,))]))
+    return held["parts"] * held["scale"][:, None]
+
+
 def _begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for at in range(0, whole.num_rows, BLOCK):
             batch = whole.slice(at, BLOCK)
             ids = batch.column("vec_id").to_numpy()
-            apart = squared_distances(matrix(batch.column("vector")).astype(np.float32))
+            apart = squared_distances(_unpacked(batch.column("packed").to_pylist()))
             width = min(DEGREE, len(ids) - 1)
             near = np.argpartition(apart, width - 1, axis=1)[:, :width] if width else np.empty((len(ids), 0), int)
             yield _lists(ids, ids[near], np.take_along_axis(apart, near, 1))
@@ -56,7 +70,7 @@ def _lists(ids: np.ndarray, near: np.ndarray, apart: np.ndarray) -> pa.RecordBat
         [
             pa.array(ids, pa.int64()),
             pa.ListArray.from_arrays(offsets, pa.array(near.ravel(), pa.int64())),
-            pa.ListArray.from_arrays(offsets, pa.array(apart.ravel().astype(np.float32))),
+            pa.ListArray.from_arrays(offsets, pa.array(apart.ravel())),
         ],
         ["vec_id", "near", "apart"],
     )
@@ -69,8 +83,7 @@ def _introduce(batches: Iterator[pa.RecordBatch], told: int = 6) -> Iterator[pa.
             ids = ids.values.to_numpy()
             if len(ids) < 2:
                 continue
-            x = np.frombuffer(b"".join(packed.as_py()), np.float16).reshape(len(ids), -1).astype(np.float32)
-            apart = squared_distances(x)
+            apart = squared_distances(_unpacked(packed.as_py()))
             width = min(told, len(ids) - 1)
             near = np.argpartition(apart, width - 1, axis=1)[:, :width]
             yield _lists(ids, ids[near], np.take_along_axis(apart, near, 1))
@@ -88,24 +101,23 @@ def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nears.append(near[order])
             aparts.append(apart[first][order])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(nears, pa.list_(pa.int64())), pa.array(aparts, pa.list_(pa.float32()))],
+            [pa.array(ids, pa.int64()), pa.array(nears, pa.list_(pa.int64())), pa.array(aparts, pa.list_(pa.float64()))],
             ["vec_id", "near", "apart"],
         )
 
 
-_LISTS = "vec_id bigint, near array<bigint>, apart array<float>"
+_LISTS = "vec_id bigint, near array<bigint>, apart array<double>"
 
 
 def neighbour_graph(vectors: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Approximate nearest neighbours of all ``vectors`` (``vec_id, vector``): ``vec_id, near``."""
-    largest = vectors.select(F.max(F.array_max(F.transform("vector", F.abs)))).first()[0] or 1.0
+    typical = vectors.select(F.percentile_approx(F.array_max(F.transform("vector", F.abs)), 0.5)).first()[0] or 1.0
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            small = (matrix(batch.column("vector")) / largest).astype(np.float16)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("vec_id"), pa.array([v.tobytes() for v in small], pa.binary())], ["vec_id", "packed"]
-            )
+            if batch.num_rows:
+                small = pa.array(_packed(matrix(batch.column("vector")), typical), pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column("vec_id"), small], ["vec_id", "packed"])
 
     def merged(told: DataFrame) -> DataFrame:
         return cut_lineage(
@@ -115,11 +127,10 @@ def neighbour_graph(vectors: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         )
 
     packed = cut_lineage(vectors.mapInArrow(shrink, "vec_id bigint, packed binary"))
-    scaled = vectors.withColumn("vector", F.transform("vector", lambda x: x / largest))
 
     def begun(draw: int) -> DataFrame:
         order = F.xxhash64(F.lit(draw), "vec_id")
-        return scaled.repartition(order).sortWithinPartitions(order).mapInArrow(_begin, _LISTS)
+        return packed.repartition(order).sortWithinPartitions(order).mapInArrow(_begin, _LISTS)
 
     # Two draws of blocks: within one alone, no vector would hear of another block.
     lists = merged(begun(0).unionByName(begun(1)))

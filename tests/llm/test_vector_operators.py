@@ -74,3 +74,15 @@ def test_nearest_vectors(spark, vectors):
         apart[q] = np.inf
         right += len(set(got) & set(np.lexsort((np.arange(400), apart))[:5].tolist()))
     assert right >= 0.9 * 5 * len(found)
+
+
+def test_one_huge_vector_leaves_the_graph_as_it_is(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK", 100)
+    x = np.random.default_rng(6).normal(size=(600, 8))
+    x[5] = 1e7
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, vector array<double>")
+    near = {r["vec_id"]: set(r["near"]) for r in vector_search.neighbour_graph(table).collect()}
+    apart = ((x[:, None] - x) ** 2).sum(2)
+    np.fill_diagonal(apart, np.inf)
+    right = sum(len(near[i] & set(np.argsort(apart[i])[:10].tolist())) for i in range(600))
+    assert right >= 0.97 * 10 * 600
