@@ -60,8 +60,8 @@ def byte_level_letters() -> dict[str, int]:
 class TokenizerPair:
     """The contents of two tokenizer files, so that tasks need no access to the files.
 
-    ``first`` is a byte-level BPE tokenizer in JSON whose ids follow the order of its merges, ``second`` a sentencepiece BPE model with
-    byte fallback that puts a blank before each text.
+    ``first`` is a byte-level BPE tokenizer in JSON whose ids follow the order of its merges,
+    ``second`` a sentencepiece BPE model with byte fallback that puts a blank before each text.
     """
 
     first: str
@@ -90,7 +90,8 @@ class TokenizerPair:
         merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
         if merged != sorted(merged):
             raise ValueError("the ids of the first tokenizer do not follow the order of its merges")
-        ids = {token: i for i, token in enumerate(ranks) if len(token) == 1} | {ranks[i]: i for i in merged}
+        ids = {token: i for i, token in enumerate(ranks) if len(token) == 1}
+        ids |= {ranks[i]: i for i in merged}
         return tiktoken.Encoding("first", pat_str=PRETOKENS, mergeable_ranks=ids, special_tokens={})
 
     def second_bytes(self) -> list[bytes]:
