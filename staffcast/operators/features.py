@@ -11,9 +11,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffcast.session import stored
 
 # Calendar features kept for modelling, in output order. Derived from a date.
 SIGNATURE_COLUMNS = (
@@ -37,11 +38,6 @@ SIGNATURE_COLUMNS = (
     "date_week4",
 )
 
-# Numeric calendar features used as model inputs. The index and year enter in
-# standardised form instead; the two text labels repeat date_wday and date_month.
-MODEL_CALENDAR_COLUMNS = tuple(
-    c for c in SIGNATURE_COLUMNS if c not in ("date_index_num", "date_year", "date_month_lbl", "date_wday_lbl")
-)
 TIME_COLUMNS = ("index_z", "year_z", "index_year")
 
 FOURIER_PERIODS = (7, 14, 30, 90, 365)
@@ -131,20 +127,15 @@ class TimeScaling:
         return out.withColumn("index_year", F.col("index_z") * F.col("year_z"))
 
 
-@dataclass(frozen=True)
-class SeriesLevels:
-    """Series identities seen in training, sorted by code point and numbered from 0."""
-
-    levels: tuple[str, ...]
-
-    @classmethod
-    def fit(cls, train: DataFrame, key: str) -> SeriesLevels:
-        rows = train.where(F.col(key).isNotNull()).select(key).distinct().collect()
-        return cls(tuple(sorted((r[0] for r in rows), key=lambda s: [ord(ch) for ch in s])))
-
-    def index_table(self, spark, key: str) -> DataFrame:
-        return spark.createDataFrame([(v, i) for i, v in enumerate(self.levels)], f"`{key}` string, level_index int")
+def number_levels(rows: DataFrame, key: str) -> DataFrame:
+    """Distinct values of ``key``, numbered from 0 in code-point order: ``key, _level``. Null has no number.
 
-    def transform(self, df: DataFrame, key: str) -> DataFrame:
-        """Add ``level_index`` (NULL for NULL or unseen series) and ``levels``."""
-        return df.join(self.index_table(df.sparkSession, key), key, "left").withColumn("levels", F.lit(len(self.levels)))
+    The values are sorted in ranges side by side; a range starts where the one before it ends.
+    """
+    levels = rows.where(F.col(key).isNotNull()).select(key).distinct()
+    # the upper bits of this id are the range, the lower 33 the place in it
+    place = stored(levels.repartitionByRange(key).sortWithinPartitions(key).withColumn("_id", F.monotonically_increasing_id()), "levels")
+    place = place.select(key, F.shiftright("_id", 33).alias("_range"), F.expr("_id & 8589934591").alias("_row"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range
+    starts = place.groupBy("_range").count().withColumn("_start", F.coalesce(F.sum("count").over(before), F.lit(0)))
+    return place.join(starts, "_range").select(key, (F.col("_start") + F.col("_row")).cast("int").alias("_level"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staffcast.operators import features as fe
 from staffcast.operators.forecasting import feature_matrix as model_inputs
 from staffcast.plans import volume_series as vs
+from staffcast.session import stored
 
 GROUP = vs.GROUP
 
@@ -38,19 +39,16 @@ def normalized_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff-group levels learned from training rows and each row's one-hot position."""
-    levels = fe.SeriesLevels.fit(_train_rows(spark, data_dir), GROUP)
+    levels = stored(fe.number_levels(_train_rows(spark, data_dir), GROUP), "series-levels")
     rows = vs.future_frame(spark, data_dir).select(GROUP, "date")
-    return levels.transform(rows, GROUP).select(GROUP, "date", "level_index", "levels")
+    return rows.join(levels, GROUP, "left").select(
+        GROUP, "date", F.col("_level").alias("level_index"), F.lit(levels.count()).alias("levels")
+    )
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One model input per history and future row: calendar, standardised time and series indicators.
-
-    ``features`` is an array in the order of ``forecasting.feature_names``;
-    ``series_scale`` is the series' training mean that models divide the target by.
-    """
-    split, _ = vs.split_history(vs.smoothed(vs.daily_volume_series(spark, data_dir)))
-    train = split.where(F.col("split") == "train")
+    """One model input per history and future row: calendar, standardised time and the series' indicator."""
+    train = stored(_train_rows(spark, data_dir), "training-rows")
     rows = vs.future_frame(spark, data_dir).select(GROUP, "date", "is_future")
     return model_inputs(train, rows, GROUP, "date", "weekday_avg")
 

@@ -9,6 +9,9 @@ group's future days to the forecast end.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +27,10 @@ from staffcast.operators.evaluation import (
     pooled_accuracy,
     with_intervals,
 )
-from staffcast.operators.forecasting import ENSEMBLE_MEMBERS, MODELS, ModelSettings, fit_model
+from staffcast.operators.forecasting import ENSEMBLE_MEMBERS, MODELS, FittedModel, ModelSettings, fit_model
 from staffcast.plans import volume_series as vs
 from staffcast.session import stored
+from staffcast.sources.artifacts import ArtifactStore, fingerprint
 from staffcast.sources.tables import read_table
 
 GROUP = vs.GROUP
@@ -34,26 +38,73 @@ REPORT_FROM = dt.date(2025, 1, 1)
 #: Uplift layers of the report; later ones are optional.
 REPORT_LAYERS = (1, 2)
 BASELINES = ("weekday_mean", "last_year")
+#: Raised whenever the inputs or learners of the models change, so that kept models are fitted anew.
+MODEL_FORMAT = 1
 
 
 # ---------------------------------------------------------------------------
 # Shared preparation
 
 
-def split_panel(spark: SparkSession, data_dir: str, leak_free: bool = False, cleaned: bool = False) -> DataFrame:
-    """Smoothed history with its train/holdout tag.
+@dataclass(frozen=True)
+class Panel:
+    """The smoothed history of all staff groups and the models fitted on it, prepared once and kept.
 
     With ``leak_free``, the two sides of the cutoff are smoothed separately. With ``cleaned``,
-    outliers are replaced before smoothing.
+    outliers are replaced before smoothing. Tables and models are kept in the session's shared
+    folder under a fingerprint of the volume table, so later jobs on the same input reuse them.
     """
-    if cleaned:
-        series = vs.clean_outliers(spark, data_dir).select(GROUP, "date", F.col("cleaned").alias("volume"))
-    else:
-        series = vs.daily_volume_series(spark, data_dir)
-    split, cutoff = vs.split_history(vs.smoothed(series))
-    if leak_free and cutoff is not None:
-        split, _ = vs.split_history(vs.smoothed(series, separate_after=cutoff), cutoff=cutoff)
-    return split.select(GROUP, "date", "weekday", "weekday_avg", "split")
+
+    spark: SparkSession
+    data_dir: str
+    leak_free: bool = False
+    cleaned: bool = False
+
+    @cached_property
+    def key(self) -> str:
+        source = read_table(self.spark, self.data_dir, "staff_volume", ["date", GROUP, "volume"])
+        return f"history-{fingerprint(source)}-{'cleaned' if self.cleaned else 'raw'}{'-sides' if self.leak_free else ''}"
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """``Staff_group, date, weekday, weekday_avg`` and ``split``: train or holdout."""
+        return ArtifactStore(self.spark).table(self.key, self._prepare)
+
+    def _prepare(self) -> DataFrame:
+        if self.cleaned:
+            series = vs.clean_outliers(self.spark, self.data_dir).select(GROUP, "date", F.col("cleaned").alias("volume"))
+        else:
+            series = vs.daily_volume_series(self.spark, self.data_dir)
+        smooth = stored(vs.smoothed(series), "smoothed-history")
+        split, cutoff = vs.split_history(smooth)
+        if self.leak_free and cutoff is not None:
+            split, _ = vs.split_history(vs.smoothed(series, separate_after=cutoff), cutoff=cutoff)
+        return split.select(GROUP, "date", "weekday", "weekday_avg", "split")
+
+    def model(self, name: str, settings: ModelSettings | None = None, all_history: bool = False) -> FittedModel:
+        """A model of the training rows, or of all rows with ``all_history``."""
+        settings = settings or ModelSettings()
+        options = hashlib.sha256(f"{MODEL_FORMAT} {settings}".encode()).hexdigest()[:16]
+        rows = self.rows if all_history else self.rows.where("split = 'train'")
+
+        def fit(path: str) -> None:
+            fit_model(name, rows.select(GROUP, "date", "weekday_avg"), GROUP, "date", "weekday_avg", settings).save(path)
+
+        key = f"{name}-{'all' if all_history else 'train'}-{options}-of-{self.key}"
+        return FittedModel.load(self.spark, ArtifactStore(self.spark).folder(key, fit))
+
+    def predict(
+        self, rows: DataFrame, models: tuple[str, ...], settings: ModelSettings | None = None, all_history: bool = False
+    ) -> DataFrame:
+        """``rows`` with one column of predictions for each model."""
+        for name in models:
+            rows = self.model(name, settings, all_history).predict(rows).withColumnRenamed("prediction", name)
+        return rows
+
+
+def split_panel(spark: SparkSession, data_dir: str, leak_free: bool = False, cleaned: bool = False) -> DataFrame:
+    """The rows of ``Panel``."""
+    return Panel(spark, data_dir, leak_free, cleaned).rows
 
 
 def _holdout(split: DataFrame) -> DataFrame:
@@ -126,11 +177,10 @@ def holdout_forecast(
     spark: SparkSession, data_dir: str, model: str, settings: ModelSettings | None = None, leak_free: bool = False
 ) -> DataFrame:
     """Fit ``model`` on the training rows and predict every holdout row."""
-    split = split_panel(spark, data_dir, leak_free)
-    train = split.where(F.col("split") == "train").select(GROUP, "date", "weekday_avg")
-    fitted = fit_model(model, train, GROUP, "date", "weekday_avg", settings)
-    pred = fitted.predict(_holdout(split).select(GROUP, "date", "actual"))
-    return pred.select(GROUP, "date", "actual", "prediction")
+    panel = Panel(spark, data_dir, leak_free)
+    return panel.predict(_holdout(panel.rows).select(GROUP, "date", "actual"), (model,), settings).select(
+        GROUP, "date", "actual", F.col(model).alias("prediction")
+    )
 
 
 def forecast_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,13 +208,13 @@ def forecast_additive_boost(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_forecast(spark, data_dir, "additive_boost")
 
 
-def learned_leaderboard(spark: SparkSession, data_dir: str, models: tuple[str, ...] = MODELS) -> DataFrame:
+def learned_leaderboard(
+    spark: SparkSession, data_dir: str, models: tuple[str, ...] = MODELS, settings: ModelSettings | None = None
+) -> DataFrame:
     """Holdout accuracy of each learned model and of the mean ensemble of the chosen members."""
-    split = split_panel(spark, data_dir)
-    train = split.where(F.col("split") == "train").select(GROUP, "date", "weekday_avg")
-    wide = _holdout(split).select(GROUP, "date", "actual")
-    for m in models:
-        wide = fit_model(m, train, GROUP, "date", "weekday_avg").predict(wide).withColumnRenamed("prediction", m)
+    panel = Panel(spark, data_dir)
+    split = panel.rows
+    wide = panel.predict(_holdout(split).select(GROUP, "date", "actual"), models, settings)
     members = tuple(m for m in ENSEMBLE_MEMBERS if m in models)
     names = models
     if members:
@@ -174,16 +224,14 @@ def learned_leaderboard(spark: SparkSession, data_dir: str, models: tuple[str, .
 
 
 def ensemble_future(
-    spark: SparkSession, data_dir: str, members: tuple[str, ...] = ENSEMBLE_MEMBERS, end: dt.date = vs.FORECAST_END
+    spark: SparkSession, data_dir: str, members: tuple[str, ...] = ENSEMBLE_MEMBERS, end: dt.date = vs.FORECAST_END,
+    settings: ModelSettings | None = None,
 ) -> DataFrame:
     """Refit the members on all history, cleaned of outliers, and forecast every future day as their mean."""
-    split = split_panel(spark, data_dir, cleaned=True)
-    history = split.select(GROUP, "date", "weekday_avg")
     series = vs.daily_volume_series(spark, data_dir).select(GROUP, "date", "volume")
     frame = ts.future_frame(series, [GROUP], "date", vs.horizon_days(series, end), ["volume"])
-    wide = frame.where(F.col("is_future")).select(GROUP, "date")
-    for m in members:
-        wide = fit_model(m, history, GROUP, "date", "weekday_avg").predict(wide).withColumnRenamed("prediction", m)
+    future = frame.where(F.col("is_future")).select(GROUP, "date")
+    wide = Panel(spark, data_dir, cleaned=True).predict(future, members, settings, all_history=True)
     return mean_ensemble(wide, members, "forecast")
 
 
@@ -193,21 +241,20 @@ def forecast_future(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def submodel_forecasts(
-    spark: SparkSession, data_dir: str, members: tuple[str, ...] = ENSEMBLE_MEMBERS, z: float = 1.96
+    spark: SparkSession, data_dir: str, members: tuple[str, ...] = ENSEMBLE_MEMBERS, z: float = 1.96,
+    settings: ModelSettings | None = None,
 ) -> DataFrame:
     """History, holdout and future predictions of each ensemble member in one table.
 
     ``key`` is ``actual``, ``holdout`` or ``future``. Holdout rows carry the residual of the model
     that was trained up to the cutoff; its root mean square sets the bounds of all predictions.
     """
-    split = stored(split_panel(spark, data_dir, cleaned=True), "smoothed-history")
-    train = split.where("split = 'train'").select(GROUP, "date", "weekday_avg")
-    wide = _holdout(split).select(GROUP, "date", "actual")
-    for m in members:
-        wide = fit_model(m, train, GROUP, "date", "weekday_avg").predict(wide).withColumnRenamed("prediction", m)
+    panel = Panel(spark, data_dir, cleaned=True)
+    split = panel.rows
+    wide = panel.predict(_holdout(split).select(GROUP, "date", "actual"), members, settings)
     held = wide.unpivot([GROUP, "date", "actual"], list(members), "model", "value")
     held = stored(held.withColumn("residual", F.col("actual") - F.col("value")).drop("actual"), "holdout-forecasts")
-    future = ensemble_future(spark, data_dir, members).unpivot([GROUP, "date"], list(members), "model", "value")
+    future = ensemble_future(spark, data_dir, members, settings=settings).unpivot([GROUP, "date"], list(members), "model", "value")
     margins = held.groupBy("model").agg((F.lit(z) * F.sqrt(F.avg(F.pow("residual", F.lit(2))))).alias("margin"))
     predicted = held.withColumn("key", F.lit("holdout")).unionByName(future.withColumn("key", F.lit("future")), True)
     predicted = predicted.join(margins, "model", "left").withColumns(
@@ -299,7 +346,9 @@ def adjust_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_adjusted(out, read_table(spark, data_dir, "uplift_rules"), "forecast", "date", "adjusted")
 
 
-def volume_forecast(spark: SparkSession, data_dir: str, members: tuple[str, ...] = ENSEMBLE_MEMBERS) -> DataFrame:
+def volume_forecast(
+    spark: SparkSession, data_dir: str, members: tuple[str, ...] = ENSEMBLE_MEMBERS, settings: ModelSettings | None = None
+) -> DataFrame:
     """The full forecast job: ensemble forecast, business adjustments and prior-year comparison.
 
     Outliers are cleaned first. From ``REPORT_FROM`` to the last observed day the forecast is
@@ -307,7 +356,7 @@ def volume_forecast(spark: SparkSession, data_dir: str, members: tuple[str, ...]
     """
     split = split_panel(spark, data_dir, cleaned=True)
     smoothed_actual = split.select(GROUP, "date", F.col("weekday_avg").alias("forecast"))
-    future = ensemble_future(spark, data_dir, members).select(GROUP, "date", "forecast")
+    future = ensemble_future(spark, data_dir, members, settings=settings).select(GROUP, "date", "forecast")
     forecast = forecast_table(smoothed_actual, future, "ensemble").select(GROUP, "date", "forecast")
     rules = read_table(spark, data_dir, "uplift_rules")
     return forecast_report(report_rows(spark, data_dir), forecast, rules)

@@ -10,8 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from staffcast.operators.cleaning import clean_series
+from staffcast.operators.features import number_levels
 from staffcast.operators.forecasting import MODELS
+from staffcast.operators.recipe import FittedRecipe, Recipe
 from staffcast.plans import features, forecast, volume_series
+from staffcast.sources.artifacts import ArtifactStore, fingerprint
 
 
 @pytest.fixture(scope="module")
@@ -52,15 +55,108 @@ def test_future_forecast_covers_every_future_day(spark, sf001):
     assert bad == 0
 
 
-def test_feature_matrix_rows_and_indicators(spark, sf001):
+def test_feature_matrix_has_one_width_at_any_number_of_series(spark, sf001):
     fm = features.feature_matrix(spark, sf001).cache()
     assert fm.count() == volume_series.future_frame(spark, sf001).count()
-    sizes = {r[0] for r in fm.select(F.size("features")).distinct().collect()}
-    assert len(sizes) == 1
-    levels = features.series_levels(spark, sf001).select("levels").first()[0]
-    width = sizes.pop()
-    ones = fm.select(F.aggregate(F.slice("features", width - levels + 1, levels), F.lit(0.0), lambda a, x: a + x).alias("s"))
-    assert {r["s"] for r in ones.collect()} <= {0.0, 1.0}
+    # 16 numbers of the calendar, 3 of time, 7 weekday and 12 month indicators
+    assert {r[0] for r in fm.select(F.size("features")).distinct().collect()} == {38}
+    levels = features.series_levels(spark, sf001)
+    ours = fm.select("Staff_group", "date", "series_index")
+    assert ours.exceptAll(levels.select("Staff_group", "date", "level_index")).count() == 0
+
+
+def test_series_are_numbered_in_code_point_order(spark):
+    names = ["b", "a", "Z", "é", "aa", None, "b", "日"] + [f"group {i}" for i in range(500)]
+    rows = spark.createDataFrame([(n,) for n in names], "name string").repartition(5)
+    found = {r["name"]: r["_level"] for r in number_levels(rows, "name").collect()}
+    assert found == {name: i for i, name in enumerate(sorted({n for n in names if n}))}
+    assert number_levels(rows.limit(0), "name").count() == 0
+
+
+def test_recipe_drops_by_pattern_and_survives_saving(spark, scratch_dir):
+    start = dt.date(2024, 1, 1)
+    rows = [(g, start + dt.timedelta(days=i), float(m + i % 7)) for g, m in (("a", 5), ("b", 50), (None, 7)) for i in range(60)]
+    train = spark.createDataFrame(rows, "g string, d date, v double")
+    recipe = Recipe(drop=(r"_lbl$", r"week\d", "^date_index"))
+    assert not {"date_wday_lbl_is", "date_week2", "date_index_num"} & set(recipe.columns())
+    fitted = recipe.fit(train, "g", "d", "v")
+    fitted.save(f"{scratch_dir}/recipe")
+    probe = spark.createDataFrame([("a", start, 0), ("new", start, 1), (None, start, 2)], "g string, d date, n int")
+    got, again = (
+        [(r["inputs"].toArray().tolist(), r["_scale"]) for r in f.transform(probe).orderBy("n").collect()]
+        for f in (fitted, FittedRecipe.load(spark, f"{scratch_dir}/recipe"))
+    )
+    assert got == again
+    assert [x[-2:] for x, _ in got] == [[1.0, 0.0], [0.0, 0.0], [0.0, 0.0]]
+    assert got[0][1] == pytest.approx(5 + sum(i % 7 for i in range(60)) / 60)
+
+
+@pytest.fixture()
+def planted(spark, scratch_dir):
+    """Made-up volumes with a fixed level for each group and weekday, and one spike."""
+    start, rows = dt.date(2023, 1, 1), []
+    for i in range((dt.date(2025, 6, 30) - start).days + 1):
+        day = start + dt.timedelta(days=i)
+        for group, level in (("north", 1500.0), ("south", 3000.0)):
+            shape = 0.5 if day.weekday() >= 5 else 1.0
+            rows.append((str(day), group, level * shape * (8 if i == 400 else 1)))
+    spark.createDataFrame(rows, "date string, Staff_group string, volume double").write.parquet(f"{scratch_dir}/staff_volume.parquet")
+    rule = (1, 1, dt.date(2025, 9, 1), dt.date(2025, 9, 30), None, 2.0)
+    spark.createDataFrame(
+        [rule], "layer int, priority int, start_date date, end_date date, weekday int, factor double"
+    ).write.parquet(f"{scratch_dir}/uplift_rules.parquet")
+    return scratch_dir
+
+
+def test_volume_forecast_of_planted_series_and_reuse(spark, planted, monkeypatch):
+    first = forecast.volume_forecast(spark, planted).toPandas()
+    future = first[first["date"] > dt.date(2025, 6, 30)]
+    assert future["date"].max() == dt.date(2025, 12, 31) and len(future) == 2 * 184
+    for row in future.itertuples():
+        level = {"north": 1500.0, "south": 3000.0}[row.brand] * (0.5 if row.date.weekday() >= 5 else 1.0)
+        expected = level * (2 if row.date.month == 9 else 1)
+        assert abs(row.forecast - expected) < 0.2 * expected, row
+    past = first[(first["date"] >= dt.date(2025, 1, 20)) & (first["date"] <= dt.date(2025, 6, 30))]
+    assert abs(past["forecast"] - past["volume"]).max() < 1e-6
+
+    def never(*_, **__):
+        raise AssertionError("a second job on the same input must not clean or fit")
+
+    monkeypatch.setattr(forecast, "fit_model", never)
+    monkeypatch.setattr(volume_series, "clean_outliers", never)
+    again = forecast.volume_forecast(spark, planted).toPandas()
+    assert again.sort_values(["brand", "date"]).reset_index(drop=True).equals(
+        first.sort_values(["brand", "date"]).reset_index(drop=True)
+    )
+
+
+def test_learned_leaderboard_scores_models_and_their_ensemble(spark, sf001, group_mean_mae):
+    rows = {r["model"]: r for r in forecast.learned_leaderboard(spark, sf001, ("gbt", "random_forest")).collect()}
+    assert set(rows) == {"gbt", "random_forest", "ensemble"}
+    assert all(r["mae"] < group_mean_mae for r in rows.values())
+    assert rows["ensemble"]["mae"] <= max(rows["gbt"]["mae"], rows["random_forest"]["mae"])
+
+
+def test_artifacts_are_built_once_and_only_when_complete(spark, scratch_dir):
+    store, built = ArtifactStore(spark, scratch_dir), []
+
+    def build():
+        built.append(1)
+        if len(built) == 1:
+            raise RuntimeError("stopped half-way")
+        return spark.range(3)
+
+    with pytest.raises(RuntimeError):
+        store.table("numbers", build)
+    assert store.table("numbers", build).count() == store.table("numbers", build).count() == 3
+    assert len(built) == 2
+
+
+def test_fingerprints_ignore_order_and_notice_changes(spark):
+    rows = [(1, "a"), (2, None), (2, None), (None, "b")]
+    frames = [spark.createDataFrame(r, "x int, y string") for r in (rows, rows[::-1], rows[:-1], [*rows[:-1], (1, "b")])]
+    prints = [fingerprint(f.repartition(3)) for f in frames]
+    assert prints[0] == prints[1] and len(set(prints)) == 3
 
 
 def test_cleaning_flags_planted_spikes(spark):
