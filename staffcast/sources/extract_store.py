@@ -1,31 +1,46 @@
-"""The daily extract as a table that export files are merged into, newest export winning.
+"""The daily extract as change logs that export files are merged into, newest export winning.
 
-Layout below ``root`` (a folder on shared storage):
+Each folder of logs below ``root`` (on shared storage) has
 
-* ``intervals/``  newest row per queue, agent and interval, partitioned by day
-* ``queue_days/`` adjusted calls per queue and day, partitioned by day
+* ``intervals/``  rows per queue, agent and interval, partitioned by day
+* ``queue_days/`` adjusted calls per queue and day, with the number of the merge
+* ``extract/``    adjusted calls per organisation group and day, with the number of the merge
 * ``files/``      names and write times of the export files already merged
-* ``extract/``    the gap-free daily extract per organisation group
 
-A merge rewrites only the day partitions its new rows touch (dynamic
-partition overwrite), then rebuilds the small extract from ``queue_days``.
-Keeping the newest row by (write time, adjusted value) is commutative and
-idempotent, so files may be merged in any order, and merging a file twice
-changes nothing.
+A merge only adds: its own rows, and new totals for the queues, groups and days that they touch.
+Readers take the newest row of each key, so a late row costs a few small files, not its day or
+the extract. Keeping the newest interval by (write time, adjusted value) is commutative and
+idempotent, so files may be merged in any order, and merging a file twice changes nothing.
+``compact`` drops outdated rows now and then.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffcast.functions.dates import calendar_date
 from staffcast.functions.numeric import adjusted_offered_raw
 from staffcast.operators.conform import ADJUSTED, INTERACTION_DATE
+from staffcast.operators.hierarchy import HIERARCHY, attach_hierarchy
+from staffcast.operators.rollups import complete_calendar, date_bounds, sum_by
 from staffcast.plans.queue_daily import daily_volume_table
-from staffcast.session import cut_lineage
+from staffcast.session import stored
+from staffcast.sources.tables import read_if_exists
 
 INTERVAL_KEY = ("queue", "agent_id", "startinterval")
+_TOTAL = f"{INTERACTION_DATE} date, {ADJUSTED} double, merge int"
+#: Columns of each log.
+LOGS = {
+    "intervals": "queue string, agent_id bigint, startinterval timestamp_ntz, file_modified_at timestamp, "
+    f"{ADJUSTED} double, {INTERACTION_DATE} date",
+    "files": "source_file string, file_modified_at timestamp",
+    "queue_days": f"queue string, {_TOTAL}",
+    "extract": f"{', '.join(f'{c} string' for c in HIERARCHY)}, {_TOTAL}",
+}
 
 
 def interval_rows(exports: DataFrame) -> DataFrame:
@@ -54,67 +69,94 @@ def daily_extract_from_intervals(latest: DataFrame, directory: DataFrame) -> Dat
     return daily_volume_table(latest.select("queue", INTERACTION_DATE, ADJUSTED), directory)
 
 
-def _replace_days(df: DataFrame):
-    """A writer that replaces only the day partitions present in ``df``."""
-    return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of the latest merge for each key, from a log of totals."""
+    best = rows.groupBy(*keys).agg(F.max(F.struct("merge", ADJUSTED)).alias("_b"))
+    return best.select(*keys, F.col(f"_b.{ADJUSTED}").alias(ADJUSTED))
 
 
 class DailyExtractStore:
-    """A merge-on-write daily extract kept under ``root``."""
+    """A daily extract kept as change logs under ``root``; one job merges or compacts at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _exists(self, name: str) -> bool:
-        # Dynamic partition overwrites leave no _SUCCESS marker at the table
-        # root, so the table is taken to exist once its folder does.
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self._path(name))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+    def _base(self) -> str:
+        """The folder of the current logs: the one announced by the last compaction."""
+        done = read_if_exists(self.spark, f"{self.root}/compactions", "number int, folder string")
+        last = None if done is None else done.agg(F.max(F.struct("number", "folder"))).first()[0]
+        return f"{self.root}/{last['folder'] if last else 'first'}"
 
-    def _read(self, name: str) -> DataFrame | None:
-        return self.spark.read.parquet(self._path(name)) if self._exists(name) else None
+    def _log(self, name: str, base: str | None = None) -> DataFrame:
+        found = read_if_exists(self.spark, f"{base or self._base()}/{name}", LOGS[name])
+        return self.spark.createDataFrame([], LOGS[name]) if found is None else found
 
     def extract(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("extract"))
+        """The gap-free extract: the newest total of each group and day, 0 where a group had none."""
+        base = self._base()
+        lo, hi = date_bounds(self._log("queue_days", base), INTERACTION_DATE)
+        totals = newest(self._log("extract", base), [*HIERARCHY, INTERACTION_DATE])
+        dense = complete_calendar(totals, HIERARCHY, INTERACTION_DATE, [ADJUSTED], lo, hi)
+        return dense.select(INTERACTION_DATE, *HIERARCHY, F.lit("Voice").alias("channel"), ADJUSTED)
 
     def merge(self, exports: DataFrame, directory: DataFrame) -> bool:
         """Merge export rows whose files are not yet merged; return False when there was nothing new."""
-        merged_files = self._read("files")
-        if merged_files is not None:
-            exports = exports.join(merged_files, ["source_file", "file_modified_at"], "left_anti")
-        new_files = exports.select("source_file", "file_modified_at").distinct()
-        if new_files.limit(1).count() == 0:
+        base = self._base()
+        exports = exports.join(self._log("files", base), ["source_file", "file_modified_at"], "left_anti")
+        new_files = stored(exports.select("source_file", "file_modified_at").distinct(), "new-files")
+        if new_files.isEmpty():
             return False
-        batch = newest_per_interval(interval_rows(exports)).persist()
-        fresh = batch
+        fresh = stored(newest_per_interval(interval_rows(exports)), "new-intervals")
         days = [r[0] for r in fresh.select(INTERACTION_DATE).distinct().collect()]
-        if not days:  # files of footers alone change nothing
-            new_files.write.mode("append").parquet(self._path("files"))
-            batch.unpersist()
-            return True
-        new_files = cut_lineage(new_files)
-        intervals = self._read("intervals")
-        if intervals is not None:
-            known = intervals.where(F.col(INTERACTION_DATE).isin(days))
-            fresh = newest_per_interval(known.unionByName(fresh))
-        # Materialise the merged days before their partitions are overwritten.
-        fresh = cut_lineage(fresh)
-        # Range partitioning on (day, queue) keeps each task to a few adjacent
-        # days, so few files per day, while a very busy day still spreads over tasks.
-        ordered = fresh.repartitionByRange(INTERACTION_DATE, "queue")
-        _replace_days(ordered).partitionBy(INTERACTION_DATE).parquet(self._path("intervals"))
-        per_queue_day = fresh.groupBy("queue", INTERACTION_DATE).agg(F.sum(ADJUSTED).alias(ADJUSTED))
-        per_queue_day = per_queue_day.repartitionByRange(INTERACTION_DATE, "queue")
-        _replace_days(per_queue_day).partitionBy(INTERACTION_DATE).parquet(self._path("queue_days"))
-        queue_days = self.spark.read.parquet(self._path("queue_days"))
-        daily_extract_from_intervals(queue_days, directory).write.mode("overwrite").parquet(self._path("extract"))
+        if days:  # files of footers alone change nothing
+            self._append_days(base, fresh, F.col(INTERACTION_DATE).isin(days), directory)
         # Last, so that a merge that was stopped half-way is done again.
-        new_files.write.mode("append").parquet(self._path("files"))
-        batch.unpersist()
+        new_files.write.mode("append").parquet(f"{base}/files")
         return True
+
+    def _append_days(self, base: str, fresh: DataFrame, touched: F.Column, directory: DataFrame) -> None:
+        """Log new intervals, then the totals of each queue and day, and each group and day, that they touch."""
+        by_day = fresh.repartitionByRange(INTERACTION_DATE, "queue")
+        by_day.write.mode("append").partitionBy(INTERACTION_DATE).parquet(f"{base}/intervals")
+        known = self._log("queue_days", base)
+        merge = 1 + (known.agg(F.max("merge")).first()[0] or 0)
+        number = F.lit(merge).alias("merge")
+
+        queue_days = fresh.select("queue", INTERACTION_DATE).distinct()
+        latest = newest_per_interval(
+            self._log("intervals", base).where(touched).join(queue_days, ["queue", INTERACTION_DATE], "left_semi")
+        )
+        sums = latest.groupBy("queue", INTERACTION_DATE).agg(F.sum(ADJUSTED).alias(ADJUSTED))
+        sums = stored(sums.select("queue", INTERACTION_DATE, ADJUSTED, number), "queue-days")
+        sums.write.mode("append").parquet(f"{base}/queue_days")
+
+        current = newest(known.where(touched).unionByName(sums), ["queue", INTERACTION_DATE])
+        totals = sum_by(attach_hierarchy(current, directory, "Voice"), [*HIERARCHY, INTERACTION_DATE], [ADJUSTED])
+        totals = totals.where("continent is not null").select(*HIERARCHY, INTERACTION_DATE, ADJUSTED, number)
+        totals.write.mode("append").parquet(f"{base}/extract")
+
+    def compact(self) -> None:
+        """Rewrite the logs without outdated rows and in few files, then switch to them.
+
+        The logs before stay where they are, for readers that still use them.
+        """
+        base, folder = self._base(), uuid.uuid4().hex[:12]
+        current = {
+            "intervals": newest_per_interval(self._log("intervals", base)),
+            "files": self._log("files", base).distinct(),
+            "queue_days": newest(self._log("queue_days", base), ["queue", INTERACTION_DATE]),
+            "extract": newest(self._log("extract", base), [*HIERARCHY, INTERACTION_DATE]),
+        }
+        for name, rows in current.items():
+            if "merge" in LOGS[name]:
+                rows = rows.withColumn("merge", F.lit(1))
+            if name == "files":
+                rows.write.parquet(f"{self.root}/{folder}/{name}")
+                continue
+            writer = rows.repartitionByRange(INTERACTION_DATE).write
+            (writer.partitionBy(INTERACTION_DATE) if name == "intervals" else writer).parquet(f"{self.root}/{folder}/{name}")
+        done = read_if_exists(self.spark, f"{self.root}/compactions", "number int, folder string")
+        number = 1 if done is None else 1 + done.count()
+        announced = self.spark.createDataFrame([(number, folder)], "number int, folder string")
+        announced.write.mode("append").parquet(f"{self.root}/compactions")

@@ -148,6 +148,34 @@ def test_extract_store_is_order_free_and_idempotent(spark, scratch_dir):
     assert by_day[(D(2025, 1, 4), "Support")] == 0.0
 
 
+def test_late_row_adds_small_files_and_compaction_keeps_the_extract(spark, scratch_dir):
+    directory = spark.createDataFrame(DIRECTORY, DIRECTORY_DDL)
+    store = DailyExtractStore(spark, os.path.join(scratch_dir, "store"))
+    # made-up intervals of three busy days
+    many = [("1", a, TS(2025, 1, d, h), 1.0, 1.0, 0.0, "first", TS(2025, 1, 9)) for d in (1, 2, 3) for h in range(24) for a in range(50)]
+    store.merge(spark.createDataFrame(many, EXPORT_DDL), directory)
+
+    def files():
+        root = os.path.join(scratch_dir, "store")
+        names = [os.path.join(f, n) for f, _, found in os.walk(root) for n in found if n.endswith(".parquet")]
+        return {n: (os.path.getmtime(n), spark.read.parquet(n).count()) for n in names}
+
+    before = files()
+    late = [("1", 7, TS(2025, 1, 2, 5), 101.0, 1.0, 0.0, "late", TS(2025, 2, 1))]
+    store.merge(spark.createDataFrame(late, EXPORT_DDL), directory)
+    after = files()
+    assert {n: v for n, v in after.items() if n in before} == before
+    assert sum(rows for n, (_, rows) in after.items() if n not in before) == 4  # interval, queue day, group day, file
+    extract = _rows(store.extract())
+    assert [r[6] for r in extract if r[4] == "Support"] == [1200.0, 1300.0, 1200.0]
+    store.compact()
+    assert _rows(store.extract()) == extract
+    assert not store.merge(spark.createDataFrame(late, EXPORT_DDL), directory)
+    store.merge(spark.createDataFrame([(*late[0][:3], 11.0, 1.0, 0.0, "later", TS(2025, 3, 1))], EXPORT_DDL), directory)
+    store.compact()
+    assert [r[6] for r in _rows(store.extract()) if r[4] == "Support"] == [1200.0, 1210.0, 1200.0]
+
+
 def test_stream_resumes_without_losing_or_repeating_files(spark, scratch_dir):
     exports = spark.createDataFrame(ROWS, EXPORT_DDL)
     directory = spark.createDataFrame(DIRECTORY, DIRECTORY_DDL)
