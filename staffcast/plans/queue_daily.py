@@ -15,6 +15,7 @@ all traffic.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +36,9 @@ from staffcast.operators.columns import sort_hierarchy
 from staffcast.operators.hierarchy import HIERARCHY, attach_hierarchy
 from staffcast.operators.rollups import complete_calendar, date_bounds, sum_by
 from staffcast.operators.timeseries import prior_year_lags
-from staffcast.session import scratch_path
+from staffcast.session import shared_dir, stored
 from staffcast.sources.tables import read_table
+from staffcast.sources.versions import Versions
 
 DAILY_EXTRACT_COLUMNS = (INTERACTION_DATE, *HIERARCHY, "channel", ADJUSTED)
 
@@ -73,6 +75,11 @@ def daily_volume_table(conformed: DataFrame, directory: DataFrame, channel: str
     return dense.select(INTERACTION_DATE, *HIERARCHY, F.lit(channel).alias("channel"), ADJUSTED)
 
 
+def queue_days(conformed: DataFrame) -> DataFrame:
+    """Adjusted calls per queue and day as a stored table, so that the exports are read only once."""
+    return stored(sum_by(conformed, ["queue", INTERACTION_DATE], [ADJUSTED]), "queue-days")
+
+
 def write_daily_extract(daily: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write the seven-column daily extract, replacing the previous one at ``path``.
 
@@ -179,14 +186,27 @@ def load_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_volume_table(load_conformed(spark, data_dir), read_table(spark, data_dir, "queue_directory"))
 
 
+def _publish(spark: SparkSession, data_dir: str, daily: DataFrame) -> DataFrame:
+    """Make ``daily`` the current extract of ``data_dir`` in the shared folder, in place of the one before."""
+    folder = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
+    extracts = Versions(spark, f"{shared_dir(spark)}/daily-extract/{folder}")
+    return extracts.replace(sort_hierarchy(daily.select(*DAILY_EXTRACT_COLUMNS), [*HIERARCHY, INTERACTION_DATE]))
+
+
 def queue_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the gap-free daily extract to a new table in the shared folder, and return it.
+    """Replace the gap-free daily extract of ``data_dir`` in the shared folder, and return it.
 
     It has the adjusted offered calls per continent, country, brand and category.
     """
-    path = scratch_path(spark, "daily-extract")
-    write_daily_extract(load_daily_volume(spark, data_dir), path)
-    return spark.read.parquet(path)
+    per_queue = queue_days(load_conformed(spark, data_dir))
+    return _publish(spark, data_dir, daily_volume_table(per_queue, read_table(spark, data_dir, "queue_directory")))
+
+
+def queue_daily_volume_from_exports(spark: SparkSession, export_folder: str, data_dir: str) -> DataFrame:
+    """``queue_daily_volume`` from a folder of raw CSV exports; ``data_dir`` has the mapping and the directory."""
+    mapping = read_table(spark, data_dir, "column_map", ["original", "new", "active"])
+    directory = read_table(spark, data_dir, "queue_directory")
+    return _publish(spark, export_folder, daily_extract_from_folder(spark, export_folder, mapping, directory))
 
 
 def queue_series_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,7 +418,7 @@ def daily_extract_from_folder(
     from staffcast.sources.exports import EXPORT_SCHEMA
 
     raw = scan_csv_folder(spark, export_folder, EXPORT_SCHEMA)
-    daily = daily_volume_table(conform_exports(raw, ColumnMapping.from_table(mapping)), directory)
+    daily = daily_volume_table(queue_days(conform_exports(raw, ColumnMapping.from_table(mapping))), directory)
     if output_path is not None:
         write_daily_extract(daily, output_path)
     return daily

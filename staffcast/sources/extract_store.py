@@ -16,7 +16,6 @@ idempotent, so files may be merged in any order, and merging a file twice change
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +29,7 @@ from staffcast.operators.rollups import complete_calendar, date_bounds, sum_by
 from staffcast.plans.queue_daily import daily_volume_table
 from staffcast.session import stored
 from staffcast.sources.tables import read_if_exists
+from staffcast.sources.versions import Versions
 
 INTERVAL_KEY = ("queue", "agent_id", "startinterval")
 _TOTAL = f"{INTERACTION_DATE} date, {ADJUSTED} double, merge int"
@@ -81,12 +81,11 @@ class DailyExtractStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.versions = Versions(spark, self.root)
 
     def _base(self) -> str:
         """The folder of the current logs: the one announced by the last compaction."""
-        done = read_if_exists(self.spark, f"{self.root}/compactions", "number int, folder string")
-        last = None if done is None else done.agg(F.max(F.struct("number", "folder"))).first()[0]
-        return f"{self.root}/{last['folder'] if last else 'first'}"
+        return self.versions.current() or f"{self.root}/first"
 
     def _log(self, name: str, base: str | None = None) -> DataFrame:
         found = read_if_exists(self.spark, f"{base or self._base()}/{name}", LOGS[name])
@@ -141,7 +140,7 @@ class DailyExtractStore:
 
         The logs before stay where they are, for readers that still use them.
         """
-        base, folder = self._base(), uuid.uuid4().hex[:12]
+        base, folder = self._base(), self.versions.new_folder()
         current = {
             "intervals": newest_per_interval(self._log("intervals", base)),
             "files": self._log("files", base).distinct(),
@@ -152,11 +151,8 @@ class DailyExtractStore:
             if "merge" in LOGS[name]:
                 rows = rows.withColumn("merge", F.lit(1))
             if name == "files":
-                rows.write.parquet(f"{self.root}/{folder}/{name}")
+                rows.write.parquet(f"{folder}/{name}")
                 continue
             writer = rows.repartitionByRange(INTERACTION_DATE).write
-            (writer.partitionBy(INTERACTION_DATE) if name == "intervals" else writer).parquet(f"{self.root}/{folder}/{name}")
-        done = read_if_exists(self.spark, f"{self.root}/compactions", "number int, folder string")
-        number = 1 if done is None else 1 + done.count()
-        announced = self.spark.createDataFrame([(number, folder)], "number int, folder string")
-        announced.write.mode("append").parquet(f"{self.root}/compactions")
+            (writer.partitionBy(INTERACTION_DATE) if name == "intervals" else writer).parquet(f"{folder}/{name}")
+        self.versions.announce(folder)

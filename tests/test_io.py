@@ -9,12 +9,14 @@ import zipfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staffcast.sources.csv_folder import scan_csv_folder
 from staffcast.sources.extract_store import DailyExtractStore, daily_extract_from_intervals, interval_rows, newest_per_interval
 from staffcast.sources.snapshots import publish_snapshot, read_snapshot, snapshot_label
+from staffcast.sources.versions import Versions
 from staffcast.sources.workbooks import scan_workbooks
 from staffcast.streaming.queue_stream import DailyCallsStream, contributions, matched_rows, totals
 
@@ -49,6 +51,34 @@ def test_csv_folder_matches_columns_by_header_name(spark, scratch_dir):
     ]
 
 
+def test_versions_replace_each_other_without_overwriting(spark, scratch_dir):
+    versions = Versions(spark, scratch_dir)
+    assert versions.current() is None
+    first, second = versions.replace(spark.range(1)), versions.replace(spark.range(2))
+    versions.new_folder()  # never announced
+    assert (first.count(), second.count()) == (1, 2)
+    assert spark.read.parquet(versions.current()).count() == 2
+
+
+def test_csv_lines_are_read_by_their_own_header(spark, scratch_dir):
+    # made-up files: byte order mark, quotes, line breaks in fields, blank lines, a glued-on second part
+    _write(os.path.join(scratch_dir, "a.csv"), '\ufeffqueue,note\r\n1,"x, ""y"""\r\n\r\nqueue,note\r\n2,\r\n')
+    _write(os.path.join(scratch_dir, "b.csv"), 'note,queue\n"two\nlines",3\n')
+    _write(os.path.join(scratch_dir, "empty.csv"), "")
+    _write(os.path.join(scratch_dir, "header only.csv"), "queue,other\n")
+    got = scan_csv_folder(spark, scratch_dir, multiline=True)
+    assert set(got.columns) == {"queue", "note", "other", "source_file"}
+    assert sorted((r["queue"], r["note"], r["other"], r["source_file"]) for r in got.collect()) == [
+        ("1", 'x, "y"', None, "a.csv"), ("2", None, None, "a.csv"), ("3", "two\nlines", None, "b.csv"),
+    ]
+
+
+def test_csv_line_with_missing_fields_fails(spark, scratch_dir):
+    _write(os.path.join(scratch_dir, "cut off.csv"), "queue,calls\n1,10\n2\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        scan_csv_folder(spark, scratch_dir).collect()
+
+
 def _xlsx(rows):
     """A minimal workbook with inline strings, numbers and missing cells (made-up content)."""
     def cell(ref, v):
@@ -244,7 +274,5 @@ def test_daily_load_from_csv_folder_writes_and_replaces_extract(spark, scratch_d
         (D(2025, 1, 3), "Billing", 4.0), (D(2025, 1, 3), "Support", 0.0),
     ]
     broken = mapping.union(spark.createDataFrame([("missing_header", "missing_metric", "Yes")], mapping.schema))
-    import pytest
-
     with pytest.raises(ValueError, match="missing_metric"):
         daily_extract_from_folder(spark, folder, broken, directory)
