@@ -118,8 +118,9 @@ def near_words(vocabulary: DataFrame, index_words: int = 4_096) -> DataFrame:
         F.expr("right(word, length - length div 2)")
     )
     room = F.greatest(F.lit(64), F.least(F.lit(index_words), F.expr(f"{index_words * 16} div length")))
+    # n distinct lengths need about n * n / 2 letters, so even a vocabulary of 100 GB has a few MB of them
     lengths = sides.groupBy("length", "first_half").agg(F.count("*").alias("entries"))
-    dealt = sides.join(lengths, ["length", "first_half"]).withColumn(
+    dealt = sides.join(F.broadcast(lengths), ["length", "first_half"]).withColumn(
         "bucket", F.pmod(F.xxhash64(part), F.ceil(F.col("entries") / room))
     )
     keys = ["length", "first_half", "bucket"]
