@@ -163,17 +163,18 @@ def split_valid(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, tagged.where(F.col("reason").isNotNull())
 
 
-def write_quarantine(bad: DataFrame, path: str) -> None:
-    """Write bad rows with their reason, partitioned by reason, replacing earlier content."""
-    bad.write.mode("overwrite").partitionBy("reason").parquet(path)
+def write_validated(exports: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write all rows to ``path`` in one pass, bad ones apart by ``reason``; returns clean and bad rows as written."""
+    tagged = exports.withColumn("reason", reject_reason(exports))
+    tagged.write.partitionBy("reason").parquet(path)
+    written = exports.sparkSession.read.schema(tagged.schema).parquet(path)
+    return written.where("reason is null").drop("reason"), written.where("reason is not null")
 
 
 def export_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write bad export rows to a new quarantine table in the shared folder; count them per file and reason."""
-    _, bad = split_valid(read_table(spark, data_dir, "queue_exports"))
-    path = scratch_path(spark, "quarantine")
-    write_quarantine(bad, path)
-    return spark.read.schema(bad.schema).parquet(path).groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("bad_rows"))
+    """Write clean and bad export rows to a new table in the shared folder; count the bad ones per file and reason."""
+    _, bad = write_validated(read_table(spark, data_dir, "queue_exports"), scratch_path(spark, "validated-exports"))
+    return bad.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("bad_rows"))
 
 
 def column_map_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reading the first sheet of many spreadsheet workbooks (``.xlsx``) in parallel.
 
 Each workbook is one row of Spark's ``binaryFile`` source and is decoded on
-an executor with ``zipfile`` and ``xml.etree``: the first sheet is found
+an executor as a stream of rows, however long its sheet is: the first sheet is found
 through the workbook's relationships, shared strings and inline strings are
 resolved, missing cells are NULL, and numbers are returned as text (whole
 numbers without a decimal point, so a day serial such as 45352 stays
@@ -16,10 +16,13 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
+from itertools import islice
+from typing import IO
 from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -56,69 +59,73 @@ def _first_sheet_path(zf: zipfile.ZipFile) -> str:
     raise ValueError("workbook has no first sheet")
 
 
-def sheet_rows(content: bytes) -> list[list[str | None]]:
-    """All rows of the first sheet as lists of text (NULL for empty cells)."""
-    zf = zipfile.ZipFile(io.BytesIO(content))
-    shared: list[str] = []
-    if "xl/sharedStrings.xml" in zf.namelist():
-        sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-        for si in sst.findall("m:si", NS):
-            shared.append("".join(t.text or "" for t in si.iter(f"{{{NS['m']}}}t")))
-    sheet = ET.fromstring(zf.read(_first_sheet_path(zf)))
-    rows: list[list[str | None]] = []
-    for row in sheet.iter(f"{{{NS['m']}}}row"):
-        values: dict[int, str | None] = {}
-        for pos, cell in enumerate(row.findall("m:c", NS)):
-            ref = cell.get("r")
-            idx = _column_index(ref) if ref else pos
-            kind = cell.get("t", "n")
-            v = cell.find("m:v", NS)
-            if kind == "inlineStr":
-                values[idx] = "".join(t.text or "" for t in cell.iter(f"{{{NS['m']}}}t"))
-            elif v is None or v.text is None:
-                values[idx] = None
-            elif kind == "s":
-                values[idx] = shared[int(v.text)]
-            elif kind == "n":
-                values[idx] = _number_text(v.text)
-            elif kind == "b":
-                values[idx] = "TRUE" if v.text == "1" else "FALSE"
-            else:
-                values[idx] = v.text
-        width = max(values) + 1 if values else 0
-        rows.append([values.get(i) for i in range(width)])
-    return rows
-
-
-def _decode(columns: Sequence[str]):
+def _elements(stream: IO[bytes], parent: str, child: str) -> Iterator[ET.Element]:
+    """The ``child`` elements of ``parent`` one by one; each is forgotten once the next is asked for."""
+    holder = None
+    for event, element in ET.iterparse(stream, ("start", "end")):
+        if event == "start" and element.tag == f"{{{NS['m']}}}{parent}":
+            holder = element
+        elif event == "end" and element.tag == f"{{{NS['m']}}}{child}" and holder is not None:
+            yield element
+            holder.clear()
+
+
+def _all_text(element: ET.Element) -> str:
+    return "".join(t.text or "" for t in element.iter(f"{{{NS['m']}}}t"))
+
+
+def sheet_rows(content: bytes) -> Iterator[list[str | None]]:
+    """The rows of the first sheet as lists of text (NULL for empty cells), read as they are asked for.
+
+    Only the packed file, its shared strings and the current row are held.
+    """
+    with zipfile.ZipFile(io.BytesIO(content)) as workbook:
+        shared: list[str] = []
+        if "xl/sharedStrings.xml" in workbook.namelist():
+            with workbook.open("xl/sharedStrings.xml") as strings:
+                shared = [_all_text(item) for item in _elements(strings, "sst", "si")]
+        with workbook.open(_first_sheet_path(workbook)) as sheet:
+            for row in _elements(sheet, "sheetData", "row"):
+                values: dict[int, str | None] = {}
+                for place, cell in enumerate(row.findall("m:c", NS)):
+                    ref = cell.get("r")
+                    values[_column_index(ref) if ref else place] = _cell_text(cell, shared)
+                yield [values.get(i) for i in range(max(values, default=-1) + 1)]
+
+
+def _cell_text(cell: ET.Element, shared: list[str]) -> str | None:
+    kind, value = cell.get("t", "n"), cell.findtext("m:v", None, NS)
+    if kind == "inlineStr":
+        return _all_text(cell)
+    if not value:
+        return None
+    if kind == "s":
+        return shared[int(value)]
+    if kind == "n":
+        return _number_text(value)
+    if kind == "b":
+        return "TRUE" if value == "1" else "FALSE"
+    return value
+
+
+def _decode(columns: Sequence[str], rows_at_once: int = 10_000):
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = {c: [] for c in [*columns, "source_file"]}
-            for path, content in zip(batch["path"], batch["content"]):
+            for path, content in zip(batch["path"], batch["content"], strict=True):
                 rows = sheet_rows(bytes(content))
-                if not rows:
-                    continue
-                header = [h if h is not None else "" for h in rows[0]]
-                where = {name: header.index(name) for name in columns if name in header}
-                name = posixpath.basename(path)
-                for r in rows[1:]:
-                    if all(v is None for v in r):
-                        continue
-                    for c in columns:
-                        i = where.get(c)
-                        out[c].append(r[i] if i is not None and i < len(r) else None)
-                    out["source_file"].append(name)
-            yield pd.DataFrame(out)
+                header = next(rows, [])
+                where = [header.index(name) if name in header else len(header) for name in columns]
+                filled = (row for row in rows if any(value is not None for value in row))
+                while some := list(islice(filled, rows_at_once)):
+                    data = [[row[i] if i < min(len(row), len(header)) else None for i in where] for row in some]
+                    yield pd.DataFrame(data, columns=list(columns), dtype=object).assign(source_file=posixpath.basename(path))
 
     return decode
 
 
 def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        heads = []
-        for content in batch["content"]:
-            rows = sheet_rows(bytes(content))
-            heads.append([h for h in rows[0] if h is not None] if rows else [])
+        heads = [[h for h in next(sheet_rows(bytes(content)), []) if h is not None] for content in batch["content"]]
         yield pd.DataFrame({"path": batch["path"], "header": heads})
 
 
@@ -128,8 +135,8 @@ def scan_workbooks(
     """First sheet of every ``.xlsx`` file directly in ``folder``, columns matched by header name.
 
     Without ``columns``, a first pass reads the header rows and the result has
-    every header seen, in first-seen order. Workbooks are decoded in parallel,
-    one task handling a share of the files.
+    every header seen, in first-seen order by path. Workbooks are decoded in parallel,
+    one task handling a share of the files, row by row.
     """
     files = (
         spark.read.format("binaryFile")
@@ -139,12 +146,9 @@ def scan_workbooks(
         .select("path", "content")
     )
     if columns is None:
-        seen: list[str] = []
-        heads = files.mapInPandas(_headers, "path string, header array<string>").collect()
-        for r in heads:
-            for h in r["header"]:
-                if h not in seen:
-                    seen.append(h)
-        columns = seen
+        heads = files.mapInPandas(_headers, "path string, header array<string>")
+        names = heads.select("path", F.posexplode("header").alias("place", "name")).groupBy("name")
+        first = names.agg(F.min(F.struct("path", "place")).alias("first")).orderBy("first")
+        columns = [r["name"] for r in first.collect()]
     schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, "source_file"]])
     return files.mapInPandas(_decode(list(columns)), schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import io
 import os
+import tracemalloc
 import zipfile
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from staffcast.sources.csv_folder import scan_csv_folder
 from staffcast.sources.extract_store import DailyExtractStore, daily_extract_from_intervals, interval_rows, newest_per_interval
 from staffcast.sources.snapshots import publish_snapshot, read_snapshot, snapshot_label
 from staffcast.sources.versions import Versions
-from staffcast.sources.workbooks import scan_workbooks
+from staffcast.sources.workbooks import scan_workbooks, sheet_rows
 from staffcast.streaming.queue_stream import DailyCallsStream, contributions, matched_rows, totals
 
 D = dt.date
@@ -123,6 +124,20 @@ def test_workbooks_first_sheet_by_header(spark, scratch_dir):
     ]
 
 
+def test_long_sheets_are_read_row_by_row(spark, scratch_dir):
+    content = _xlsx([("name", "value"), *((f"row {i}", i) for i in range(60_000))])  # 6 MB of XML
+    tracemalloc.start()
+    count = sum(1 for _ in sheet_rows(content))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert count == 60_001 and peak < 3_000_000
+    with open(os.path.join(scratch_dir, "long.xlsx"), "wb") as fh:
+        fh.write(content)
+    got = scan_workbooks(spark, scratch_dir)
+    assert got.columns == ["name", "value", "source_file"]
+    assert got.agg(F.count("*"), F.sum(F.col("value").cast("long"))).first() == (60_000, 60_000 * 59_999 // 2)
+
+
 def test_snapshot_rerun_in_same_month_replaces_only_that_month(spark, scratch_dir):
     root = os.path.join(scratch_dir, "snapshots")
 

@@ -36,10 +36,10 @@ def test_quarantine_keeps_clean_rows_unchanged(spark, sf001, scratch_dir):
     clean, bad = audits.split_valid(exports)
     assert clean.columns == exports.columns
     assert clean.count() + bad.count() == exports.count()
-    path = os.path.join(scratch_dir, "quarantine")
-    audits.write_quarantine(bad, path)
-    stored = spark.read.parquet(path)
+    passed_on, stored = audits.write_validated(exports, os.path.join(scratch_dir, "validated"))
     assert stored.count() == bad.count()
+    assert passed_on.schema == exports.schema
+    assert passed_on.exceptAll(clean).count() == clean.exceptAll(passed_on).count() == 0
     counts = {(r["source_file"], r["reason"]): r["bad_rows"] for r in audits.export_validation(spark, sf001).collect()}
     again = stored.groupBy("source_file", "reason").count().collect()
     assert {(r["source_file"], r["reason"]): r["count"] for r in again} == counts
