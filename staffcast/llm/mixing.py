@@ -32,6 +32,7 @@ def domain_posteriors(documents: DataFrame, domain: str, letters: str = LETTERS)
     most. The model is learnt from all rows whose domain is known. Returns ``doc_id``,
     ``tokens`` (words) and ``posterior``, an array in the order of the returned domain names.
     Texts without any of the letters get the prior. Rows without a domain are scored as well.
+    If no row names a domain, as in an empty table, there are no domains to be likely.
     """
     size = F.length("lowered")
     counts = [(size - F.length(F.replace("lowered", F.lit(c), F.lit("")))).alias(f"c{i}") for i, c in enumerate(letters)]
@@ -48,7 +49,7 @@ def domain_posteriors(documents: DataFrame, domain: str, letters: str = LETTERS)
         .collect()
     )
     if not learnt:
-        raise ValueError("no document names its domain")
+        return counted.select("doc_id", "tokens", F.array().cast("array<double>").alias("posterior")), []
     logits = []
     for row in learnt:
         total = sum(row[c] + 1 for c in names)
@@ -77,8 +78,10 @@ def fit_rates(
     share = [F.element_at("posterior", d + 1) for d in range(width)]
 
     def expected(rate: Column) -> list[float]:
+        if not width:
+            return []
         sums = soft.agg(*[F.sum(rate * F.col("tokens") * p).alias(f"d{d}") for d, p in enumerate(share)]).first()
-        return [x or 0.0 for x in sums] if width else []
+        return [x or 0.0 for x in sums]
 
     rate = F.lit(1.0)
     present = expected(rate)
@@ -133,7 +136,8 @@ def language_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Rates that even out the corpus's languages: targets follow tokens to the power 0.7.
 
     One row per document: ``doc_id``, ``tokens``, ``posterior`` (of the languages in
-    alphabetical order) and ``rate``, how often to take the document.
+    alphabetical order) and ``rate``, how often to take the document. Without any language
+    all rates are 1.
     """
     documents = read_table(spark, tables, "documents", ["doc_id", "text", "lang"]).select("doc_id", "text", "lang")
     soft, _ = domain_posteriors(documents, "lang")

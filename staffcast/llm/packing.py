@@ -69,7 +69,7 @@ def pack_sequences(
         "doc_id", "_all", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.expr(f"(_all - 1) div {longest}")))).alias("piece")
     )
     pieces = pieces.select(
-        "doc_id",
+        F.col("doc_id").cast("string").alias("doc_id"),  # large ids beside nulls would lose digits in pandas
         "piece",
         (F.col("piece") * longest).alias("first_token"),
         F.least(F.lit(longest), F.col("_all") - F.col("piece") * longest).alias("n_tokens"),
@@ -93,17 +93,18 @@ def pack_sequences(
             return rows
 
         for batch in batches:
-            waiting.append(batch.astype({"doc_id": "Int64"}))
+            waiting.append(batch)
             if sum(map(len, waiting)) >= BLOCK:
                 yield packed()
         if waiting:
             yield packed()
 
-    return pieces.mapInPandas(
+    packed_pieces = pieces.mapInPandas(
         pack,
-        "doc_id bigint, piece bigint, first_token bigint, n_tokens bigint, "
+        "doc_id string, piece bigint, first_token bigint, n_tokens bigint, "
         "bin_id bigint, bin_length bigint, bin_offset bigint",
     )
+    return packed_pieces.withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
 def with_word_counts(documents: DataFrame) -> DataFrame:

@@ -105,7 +105,12 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, settings: FtrlSettings
 
 
 def score_toxicity(documents: DataFrame, model: pd.DataFrame, bits: int = FtrlSettings.bits) -> DataFrame:
-    """Add ``score`` to every row, from its whole ``text``; without words it is the base rate."""
+    """Add ``score`` to every row, from its whole ``text``; without words it is the base rate.
+
+    A model without weights, as learnt from no labels, knows of no toxic text: all scores are 0.
+    """
+    if model.empty:
+        return documents.withColumn("score", F.lit(0.0))
     buckets, values = model["bucket"].to_numpy(np.int64), model["weight"].to_numpy(float)
 
     @F.pandas_udf("double")
@@ -129,7 +134,7 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Score all documents with a model learnt from labelled ones outside the held-out fifth.
 
     One row per document: ``doc_id, held_out, score, predicted``. Null and empty texts get
-    the score of a text without any telling word.
+    the score of a text without any telling word. Without any label all scores are 0.
     """
     documents = read_table(spark, tables, "documents", ["doc_id", "text"])
     labels = read_table(spark, tables, "labels", ["doc_id", "toxic"])
