@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, tables)``, where ``docs`` is what its predecessor kept and
 ``tables`` the folder with the other tables. All but the last return the columns of
-``documents``.
+``docs``, extra ones included, whatever their names. Null and empty texts pass all stages.
 """
 
 from __future__ import annotations
@@ -20,33 +20,44 @@ from staffcast.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Leave out documents that score 0.5 or more for toxicity."""
+    """Leave out documents that score 0.5 or more for toxicity. Without any label all stay."""
     labels = read_table(spark, tables, "labels", ["doc_id", "toxic"])
     model = fit_toxicity(docs, labels.where(~held_out()))
-    return score_toxicity(docs, model).where("score < 0.5").select(docs.columns)
+    return score_toxicity(docs.select(F.struct("*").alias("row"), "text"), model).where("score < 0.5").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles.
 
-    The one with the smallest id stays. Blank documents are not copies of each other.
+    The one with the smallest id stays. Rows that repeat an id and a text are one document; an id with
+    several texts is several. Blank documents, and those without an id, are not copies of each other.
     """
-    groups = similar_documents(docs, size=5, percent=80).where("doc_id is not null and n_shingles > 0")
-    ids = groups.groupBy("doc_id").agg(F.min("component_id").alias("kept"), F.count("*").alias("times"))
-    ids = stored(ids.where("doc_id <> kept or times > 1"), "near-copies")
-    repeated = docs.join(ids.where("doc_id = kept"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(ids, "doc_id", "left_anti").select(docs.columns).unionByName(repeated.select(docs.columns))
+    keyed = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+    named = keyed.where("doc_id is not null")
+    groups = similar_documents(named.select(F.col("key").alias("doc_id"), "text"), size=5, percent=80)
+    members = groups.where("n_shingles > 0").groupBy(F.col("doc_id").alias("key")).agg(
+        F.min("component_id").alias("group"), F.count("*").alias("times")
+    )
+    members = stored(members.join(named.select("key", "doc_id").distinct(), "key"), "near-copies")
+    first = members.groupBy("group").agg(F.min(F.struct("doc_id", "key")).alias("first"))
+    firsts = members.join(first, "group").withColumn("stays", F.col("key") == F.col("first.key"))
+    changed = stored(firsts.where("not stays or times > 1").select("key", "stays"), "changed-documents")
+    once = keyed.join(changed.where("stays"), "key", "left_semi").dropDuplicates(["key"])
+    others = keyed.where("doc_id is null").unionByName(named.join(changed, "key", "left_anti"))
+    return others.unionByName(once).select("row.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Replace passwords, tokens and keys in the texts by a mask."""
-    return mask_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    """Replace passwords, tokens and keys in the texts by a mask; ``n_chars`` follows."""
+    masked = mask_secrets(docs.select(F.struct("*").alias("row"), "text"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    return masked.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Repeat documents of smaller languages, until tokens follow their old share to the power 0.7.
 
-    Every document stays at least once.
+    Every document stays at least once. Without any language all stay as they are.
     """
     soft, _ = domain_posteriors(docs, "lang")
     return repeat_by_rate(docs, fit_rates(soft, tempered(0.7, grow=True), least=1.0)).select(docs.columns)
