@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from staffcast.llm.components import connected_components
 from staffcast.llm.words import mix, shingle_set
-from staffcast.session import cut_lineage
+from staffcast.session import cut_lineage, stored
 from staffcast.sources.tables import read_table
 
 #: Buckets of the count sketch that rules out most candidates before whole sets are read.
@@ -287,7 +287,8 @@ def similar_sets(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, D
         .sortWithinPartitions("key", "node")
         .mapInArrow(_shared, "key bigint, node bigint")
     )
-    postings = cut_lineage(_without_crowded(cut_lineage(postings), percent))
+    # Parquet takes about half the room of a checkpoint, and these two have no partitioning worth keeping
+    postings = stored(_without_crowded(stored(postings, "postings"), percent), "postings")
     leaders = postings.groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("leader"), F.count("*").alias("crowd"))
     postings = cut_lineage(postings.drop("weight").join(leaders.where("crowd > 1"), "key"))
 
