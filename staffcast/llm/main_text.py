@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staffcast.sources.tables import read_table
 
+_RAW = "script|style|noscript|template|textarea|select|iframe|svg|title"
+#: Quotes hold a ``>`` only as an attribute's value; a stray one, as in ``title=it's``, is a letter like others.
 _TOKEN = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)"
-    r"|(?P<raw>script|style|noscript|template|textarea|select|iframe|svg|title)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"<(?:!--.*?(?:-->|(?P<open>\Z))"
+    rf"|(?P<raw>{_RAW})\b.*?(?:</(?P=raw)\s*>|(?P<unended>\Z))"
+    r"|(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)>"
     r"|[!?/][^>]*>)",
     re.S | re.I,
 )
+_HIDES_THE_REST = re.compile(rf"<(?:!--|(?:{_RAW})\b)", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _CLASS = re.compile(r"\bclass\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _HREF = re.compile(r"(?:^|[\s\"'/])href\s*=", re.I)
@@ -59,17 +63,37 @@ _WRAPS = 4
 
 @dataclass
 class Block:
-    path: tuple[str, ...]
+    path: int  # its place in the page's paths
+    around: int  # the element around the block's own
     text: str
     linked: int  # characters inside links
     excluded: bool  # below an element that never holds content
-    doubtful: tuple[int, ...] = ()  # the elements around it, outermost first, whose names speak against content
+    doubtful: int = -1  # the innermost element around it whose name speaks against content
 
 
-def blocks(page: str) -> list[Block]:
-    """The page's texts in order, one for each run of text between block-level tags."""
+@dataclass
+class _Open:
+    """An open element."""
+
+    tag: str
+    path: int
+    place: int
+    excluded: bool
+    doubtful: int
+
+
+def blocks(page: str) -> tuple[list[Block], list[tuple[int, str]]]:
+    """The page's texts in order, one for each run of text between block-level tags; and its tag paths.
+
+    A path is its parent's place in the list, and its last tag with the classes. Time grows with
+    the page's length, however deep its elements are nested and whatever is left open.
+    """
     found: list[Block] = []
-    stack: list[tuple[str, str, bool, tuple[int, ...]]] = []  # tag, tag with its classes, and a block's last two fields
+    paths = [(0, "")]
+    known: dict[tuple[int, str], int] = {}
+    above: dict[int, int] = {}  # for each doubtful element the next one around it
+    stack = [_Open("", 0, -1, False, -1)]
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
     link_depth = 0  # open elements around the link; it ends with the innermost of them at the latest
@@ -78,25 +102,33 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append(Block(tuple(s[1] for s in stack), text, linked, *(stack[-1][2:] if stack else (False, ()))))
+            own = stack[-1]
+            found.append(Block(own.path, stack[max(len(stack) - 2, 0)].place, text, linked, own.excluded, own.doubtful))
         parts.clear()
         linked = 0
 
     def leave(tags: tuple[str, ...], within: tuple[str, ...] = ()) -> None:
         nonlocal in_link
-        for i in range(len(stack) - 1, -1, -1):
-            if stack[i][0] in tags:
+        if not any(opened[tag] for tag in tags):
+            return
+        for i in range(len(stack) - 1, 0, -1):
+            if stack[i].tag in tags:
+                opened.subtract(element.tag for element in stack[i:])
                 del stack[i:]
                 in_link = in_link and i >= link_depth
                 return
-            if stack[i][0] in within:
+            if stack[i].tag in within:
                 return
 
-    for token in _TOKEN.finditer(page):
+    last = page.rfind(">") + 1  # no tag ends after it
+    rest = page[last:]
+    for token in _TOKEN.finditer(page, 0, last):
         piece = page[at : token.start()]
         parts.append(piece)
         linked += len(piece) * in_link
         at = token.end()
+        if token["open"] is not None or token["unended"] is not None:
+            rest = ""
         tag = (token["tag"] or "").lower()
         if not tag:
             continue
@@ -117,48 +149,56 @@ def blocks(page: str) -> list[Block]:
         if tag in _EMPTY:
             continue
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(token["rest"]))
-        barred, doubtful = stack[-1][2:] if stack else (False, ())
+        parent, place = stack[-1], token.start()
+        doubtful = parent.doubtful
         if tag not in ("html", "body", "main", "article") and _NOT_CONTENT_NAMES.search(names):
-            doubtful = (*doubtful, token.start())
+            above[place] = doubtful
+            doubtful = place
         classes = names and " ".join(a or b or c for a, b, c in _CLASS.findall(token["rest"]))
-        stack.append((tag, f"{tag}.{classes}" if classes else tag, barred or tag in _NOT_CONTENT, doubtful))
-    parts.append(page[at:])
+        step = (parent.path, f"{tag}.{classes}" if classes else tag)
+        if step not in known:
+            known[step] = len(paths)
+            paths.append(step)
+        stack.append(_Open(tag, known[step], place, parent.excluded or tag in _NOT_CONTENT, doubtful))
+        opened[tag] += 1
+    parts.append(page[at:last])
+    hidden = _HIDES_THE_REST.search(rest)
+    parts.append(rest[: hidden.start()] if hidden else rest)
     close()
-    return _without_doubtful(found)
+    _exclude_doubtful(found, above)
+    return found, paths
 
 
-def _without_doubtful(found: list[Block]) -> list[Block]:
+def _exclude_doubtful(found: list[Block], above: dict[int, int]) -> None:
     """Exclude what doubtful elements hold, but for those that wrap the article."""
-    prose = [
-        (b.doubtful, len(b.text) - b.linked)
-        for b in found
-        if not b.excluded and (not b.doubtful or len(b.text) - b.linked >= _PROSE and _PUNCTUATION.search(b.text))
-    ]
-    wrappers: set[int] = set()
-    while True:
-        outside, held = 0, Counter()
-        for doubtful, size in prose:
-            outermost = next((d for d in doubtful if d not in wrappers), None)
-            if outermost is None:
-                outside += size
-            else:
-                held[outermost] += size
-        most, size = max(held.items(), key=lambda x: x[1], default=(0, 0))
-        if size <= _WRAPS * outside:
-            break
-        wrappers.add(most)
+    own: Counter[int] = Counter()  # prose in each doubtful element, outside those within it
+    for b in found:
+        size = len(b.text) - b.linked
+        if not b.excluded and (b.doubtful < 0 or size >= _PROSE and _PUNCTUATION.search(b.text)):
+            own[b.doubtful] += size
+    held, within = Counter(own), defaultdict(list)
+    for element in sorted(above, reverse=True):  # inner elements start later
+        held[above[element]] += held[element]
+        within[above[element]].append((-held[element], element))
+    wrappers, outside, outermost = {-1}, own[-1], within[-1]
+    heapify(outermost)
+    while outermost and -outermost[0][0] > _WRAPS * outside:
+        _, element = heappop(outermost)
+        wrappers.add(element)
+        outside += own[element]
+        for inner in within[element]:
+            heappush(outermost, inner)
     for b in found:
-        b.excluded = b.excluded or not wrappers.issuperset(b.doubtful)
-    return found
+        b.excluded = b.excluded or b.doubtful not in wrappers
 
 
-def content_blocks(found: list[Block], width: float = 1.0) -> np.ndarray:
+def content_blocks(found: list[Block], paths: list[tuple[int, str]], width: float = 1.0) -> np.ndarray:
     """Which blocks are main text."""
     open_ = np.array([not b.excluded for b in found], bool)
     if not open_.any():
         return open_
     kept = [b for b in found if not b.excluded]
-    places: dict[tuple[str, ...], int] = {}
+    places: dict[int, int] = {}
     path = np.array([places.setdefault(b.path, len(places)) for b in kept])
     nodes = np.bincount(path)
     length = np.bincount(path, [len(b.text) - b.linked for b in kept]) / nodes
@@ -171,24 +211,34 @@ def content_blocks(found: list[Block], width: float = 1.0) -> np.ndarray:
     weight = np.bincount(path, [len(b.text) for b in kept])
     best = int(np.argmax(fused * np.sqrt(weight)))
     threshold = 0.25 * fused[best]
-    containers = {p[:-1] for p, i in places.items() if fused[i] >= threshold and weight[i] >= 0.1 * weight[best]}
+    containers = {paths[p][0] for p, i in places.items() if fused[i] >= threshold and weight[i] >= 0.1 * weight[best]}
+
+    def kind(p: int) -> tuple[int, str]:
+        return paths[p][0], paths[p][1].split(".")[0]
+
     # small sections beside these are parts of the same article
-    beside = {(c[:-1], c[-1].split(".")[0]) for c in containers if c}
+    beside = {kind(c) for c in containers if c}
     containers |= {
-        p[:-1]
+        paths[p][0]
         for p, i in places.items()
-        if len(p) > 1 and (p[:-2], tag := p[-2].split(".")[0]) in beside and (tag == "section" or fused[i] >= threshold)
+        if paths[p][0] and (its := kind(paths[p][0])) in beside and (its[1] == "section" or fused[i] >= threshold)
     }
-    chosen = np.array([any(b.path[: len(c)] == c for c in containers) for b in kept])
-    links = np.array([b.linked > 0.6 * len(b.text) for b in kept])
-    open_[open_] = chosen & ~links
+    inside = [0 in containers]
+    for p, (parent, _) in enumerate(paths[1:], 1):
+        inside.append(p in containers or inside[parent])
+    # A list of links is a menu; a linked paragraph among others belongs to them.
+    linked, size = Counter(), Counter()
+    for b in kept:
+        linked[b.around] += b.linked
+        size[b.around] += len(b.text)
+    open_[open_] = [inside[b.path] and linked[b.around] <= 0.6 * size[b.around] for b in kept]
     return open_
 
 
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks joined by one space; empty if there is none."""
-    found = blocks(page or "")
-    return " ".join(b.text for b, content in zip(found, content_blocks(found), strict=True) if content)
+    found, paths = blocks(page or "")
+    return " ".join(b.text for b, content in zip(found, content_blocks(found, paths), strict=True) if content)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
