@@ -7,18 +7,22 @@ sentences are compared word by word, so a passage is found wherever in them it b
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffcast.llm.words import mix, words
+from staffcast.session import stored
 from staffcast.sources.tables import read_table
 
 #: In sentences with more words than this, each word is a part of its own.
 LONGEST = 20
+#: Bits of the filter that spares texts without repeats a shuffle (8 MB, whatever the input).
+FILTER_BITS = 26
 _ODD = 0x9E3779B97F4A7C15
 _ENDS = np.isin(np.arange(256), np.frombuffer(b".!?", np.uint8))
 
@@ -75,11 +79,12 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 def _listed(batches: Iterator[pa.RecordBatch], least_sentences: int, least_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         listed, held = [], 0
-        for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+        for doc, version, text in zip(*(batch.column(c) for c in ("doc_id", "version", "text")), strict=True):
+            doc, version = doc.as_py(), version.as_py()
             if doc is not None:
                 hashes, begins, *_ = parts(text.as_py())
                 value, *_ = runs(hashes, begins, least_sentences, least_words)
-                listed.append((value.view(np.int64), np.full(len(value), doc), np.arange(len(value))))
+                listed.append((value.view(np.int64), np.full(len(value), doc), (version << 32) + np.arange(len(value))))
                 held += len(value)
             if held > 200_000:
                 yield _batch(listed)
@@ -90,10 +95,7 @@ def _listed(batches: Iterator[pa.RecordBatch], least_sentences: int, least_words
 
 def _batch(listed: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     columns = [np.concatenate(x) for x in zip(*listed, strict=True)]
-    types = (np.int64, np.int64, np.int32)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c.astype(t)) for c, t in zip(columns, types, strict=True)], ["run", "doc_id", "nth"]
-    )
+    return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["run", "doc_id", "nth"])
 
 
 def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,21 +152,55 @@ def remove_repeated_passages(documents: DataFrame, least_sentences: int = 2, lea
     and ``n_removed``, its number of sentences that were removed in whole or, if they have more
     than ``LONGEST`` words, in part; there each word counts towards ``least_sentences``. A text of which nothing is left is
     empty; a null text stays null. Rows with a null id are neither compared nor changed. Rows
-    that repeat an id and a text count as one document.
+    that repeat an id and a text count as one document; texts that share an id are compared
+    like others, in an order of their own.
     """
-    docs = documents.select("doc_id", "text")
+    # the version tells apart texts with one id; it shares a number with the place of a run
+    docs = documents.select("doc_id", "text", F.shiftrightunsigned(F.xxhash64("text"), 33).alias("version"))
     later = (
         docs.mapInArrow(
-            lambda batches: _listed(batches, least_sentences, least_words), "run bigint, doc_id bigint, nth int"
+            lambda batches: _listed(batches, least_sentences, least_words), "run bigint, doc_id bigint, nth bigint"
         )
         .repartition("run")
         .sortWithinPartitions("run", "doc_id", "nth")
-        .mapInArrow(_later, "doc_id bigint, nth int")
+        .mapInArrow(_later, "doc_id bigint, nth bigint")
+    )
+    repeated = stored(
+        later.groupBy("doc_id", F.shiftright("nth", 32).alias("version")).agg(
+            F.collect_set(F.col("nth").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")).alias("repeated")
+        ),
+        "repeated-runs",
     )
-    repeated = later.groupBy("doc_id").agg(F.collect_set("nth").alias("repeated"))
-    return docs.join(repeated, "doc_id", "left").mapInArrow(
-        lambda batches: _cut(batches, least_sentences, least_words), "doc_id bigint, text string, n_removed bigint"
+    maybe = _among(repeated)(F.xxhash64("doc_id", "version"))
+    cut = (
+        docs.where(maybe)
+        .join(repeated, ["doc_id", "version"], "left")
+        .mapInArrow(lambda batches: _cut(batches, least_sentences, least_words), "doc_id bigint, text string, n_removed bigint")
     )
+    return docs.where(~maybe).select("doc_id", "text", F.lit(0).cast("bigint").alias("n_removed")).unionByName(cut)
+
+
+def _among(repeated: DataFrame) -> Callable[[Column], Column]:
+    """A test whether a text, named by a hash of its id and version, may be in ``repeated``.
+
+    It is a bitmap of fixed size, so it may say yes for others too, but never no for one of them.
+    """
+    named = repeated.select(F.xxhash64("doc_id", "version").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)).alias("bit"))
+    bytes_ = (
+        named.select(F.shiftright("bit", 3).alias("byte"), F.expr("shiftleft(1, cast(bit & 7 as int))").alias("bits"))
+        .groupBy("byte")
+        .agg(F.bit_or("bits").alias("bits"))
+        .toPandas()
+    )
+    bitmap = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+    bitmap[bytes_["byte"].to_numpy(np.int64)] = bytes_["bits"].to_numpy(np.uint8)
+
+    @F.pandas_udf("boolean")
+    def may_be(name: pd.Series) -> pd.Series:
+        bit = name.to_numpy(np.int64) & ((1 << FILTER_BITS) - 1)
+        return pd.Series(bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1)
+
+    return may_be
 
 
 def without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
