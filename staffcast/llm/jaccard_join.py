@@ -29,8 +29,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -74,7 +74,6 @@ def band_edges(percent: int, size: int) -> list[int]:
     return [*edges, edges[-1] * 100 // percent + 1]
 
 
-@lru_cache(maxsize=None)
 def band_layout(low: int, high: int, percent: int) -> Layout:
     """The cheaper of both ways to index sets of ``low`` to ``high`` shingles."""
     differ = (100 - percent) * 2 * high // (100 + percent)
@@ -117,21 +116,19 @@ def segment_keys(shingles: np.ndarray, band: int, layout: Layout) -> np.ndarray:
     return (keys & ~np.uint64(255)) | np.uint64(band % 256)
 
 
-def index_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """All index keys of a set: those of its own size band and of the next one."""
+def index_keys(shingles: np.ndarray, percent: int, layouts: dict[int, Layout]) -> np.ndarray:
+    """All index keys of a set: those of its own size band and of the next one.
+
+    ``layouts`` keeps the bands' layouts from one set to the next.
+    """
     if not len(shingles):
         return np.empty(0, np.uint64)
     edges = band_edges(percent, len(shingles))
-    own = len(edges) - 3
-    return np.unique(
-        np.concatenate(
-            [
-                segment_keys(shingles, b, band_layout(edges[b], edges[b + 1] - 1, percent))
-                for b in (own, own + 1)
-                if b + 1 < len(edges)
-            ]
-        )
-    )
+    bands = range(len(edges) - 3, len(edges) - 1)
+    for b in bands:
+        if b not in layouts:
+            layouts[b] = band_layout(edges[b], edges[b + 1] - 1, percent)
+    return np.unique(np.concatenate([segment_keys(shingles, b, layouts[b]) for b in bands]))
 
 
 def set_identity(shingles: np.ndarray) -> int:
@@ -160,6 +157,7 @@ def _described(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
 
 def _indexed(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
     seen: set[int] = set()  # equal sets of one task are indexed once
+    layouts: dict[int, Layout] = {}
     for batch in batches:
         keys, nodes, held = [], [], 0
         for text in batch.column("text"):
@@ -167,7 +165,7 @@ def _indexed(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iter
             node = set_identity(shingles) if len(shingles) else None
             if node is not None and node not in seen:
                 seen.add(node)
-                keys.append(index_keys(shingles, percent))
+                keys.append(index_keys(shingles, percent, layouts))
                 nodes.append(np.full(len(keys[-1]), node))
                 held += len(keys[-1])
             if held > 200_000:
@@ -313,9 +311,10 @@ def similar_sets(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, D
         )
 
     def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        return cut_lineage(
-            _with_sets(pairs, sets).mapInArrow(lambda batches: _linked(batches, percent), "a bigint, b bigint")
-        )
+        with _small_batches(docs.sparkSession):
+            return cut_lineage(
+                _with_sets(pairs, sets).mapInArrow(lambda batches: _linked(batches, percent), "a bigint, b bigint")
+            )
 
     stars = postings.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     near = possible(stars)
@@ -337,6 +336,18 @@ def similar_sets(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, D
     return described.drop("sketch"), links.unionByName(linked(near.unionByName(_alike(crowds, sets, percent)), sets))
 
 
+@contextmanager
+def _small_batches(spark: SparkSession, rows: int = 500) -> Iterator[None]:
+    """Hand fewer rows at once to Python while rows hold whole sets, so that they take little memory."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _ends(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("a", "b")).alias("node"))
 
@@ -387,12 +398,13 @@ def _alike(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     common shingle also bound from below how much the sets differ, and so do their parities.
     """
     parities = [f"parity{i}" for i in range(PARITY_WORDS)]
-    listed = cut_lineage(
-        _with_sets(crowds, sets).mapInArrow(
-            lambda batches: _differences(batches, percent),
-            ", ".join(f"{c} bigint" for c in ("leader", "node", "part", "n", "d", *parities, "place", "shingle")),
+    with _small_batches(crowds.sparkSession):
+        listed = cut_lineage(
+            _with_sets(crowds, sets).mapInArrow(
+                lambda batches: _differences(batches, percent),
+                ", ".join(f"{c} bigint" for c in ("leader", "node", "part", "n", "d", *parities, "place", "shingle")),
+            )
         )
-    )
     shorter = listed.where(f"place * {2 * percent} <= n * {100 - percent}")
     longer = listed.select("leader", "shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "part", "n", "d", "place", *parities)])
     odd = " + ".join(f"bit_count({c} ^ {c}_b)" for c in parities)
