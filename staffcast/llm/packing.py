@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator, Sequence
+from operator import neg
 
 import numpy as np
 import pandas as pd
@@ -18,29 +19,49 @@ LENGTHS = (512, 1024, 2048, 4096, 8192)
 BLOCK = 20_000
 
 
-def pack_block(sizes: Sequence[int], lengths: Sequence[int], overhead: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def room_left(gap: int, sizes: Sequence[int], upto: Sequence[int], at: int) -> int:
+    """What remains of ``gap`` once pieces from place ``at`` on fill it, always the largest that fits.
+
+    ``sizes`` falls, and ``upto`` has the sum of the sizes before each place.
+    """
+    while gap and (at := bisect_left(sizes, -gap, at, key=neg)) < len(sizes):
+        stop = bisect_right(upto, upto[at] + gap, at) - 1
+        gap -= upto[stop] - upto[at]
+        at = stop
+    return gap
+
+
+def pack_block(
+    sizes: Sequence[int], lengths: Sequence[int], overhead: int, doubling: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Best-fit decreasing: for each piece its bin, its offset there, and the bin's final length.
 
     A piece goes where it leaves the least room. Where it fits nowhere, a bin is opened with
-    the length that costs least for each token it can still get: a bin costs its length plus
-    ``overhead``. In the end each bin shrinks to the shortest permitted length that holds it.
+    the length that costs least for each token it will hold, judged by how well the pieces that
+    are left can fill it. In the end each bin shrinks to the shortest permitted length that holds it.
     """
     lengths = sorted(lengths)
     bins, offsets = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
     room: list[tuple[int, int]] = []
     capacity: list[int] = []
-    left = int(np.sum(sizes))
-    for i in np.argsort(-np.asarray(sizes), kind="stable"):
-        size = int(sizes[i])
+    order = np.argsort(-np.asarray(sizes), kind="stable")
+    falling = np.asarray(sizes, np.int64)[order]
+    upto, falling = [0, *np.cumsum(falling).tolist()], falling.tolist()
+
+    def price(length: int, place: int) -> float:
+        held = length - room_left(length - falling[place], falling, upto, place + 1)
+        return (overhead + length + length * length / doubling) / held
+
+    for place, i in enumerate(order):
+        size = falling[place]
         at = bisect_left(room, (size, -1))
         if at < len(room):
             free, b = room.pop(at)
         else:
             b = len(capacity)
-            free = min((n for n in lengths if n >= size), key=lambda n: (n + overhead) / min(n, left))
+            free = min((n for n in lengths if n >= size), key=lambda n: price(n, place))
             capacity.append(free)
         bins[i], offsets[i] = b, capacity[b] - free
-        left -= size
         if free > size:
             insort(room, (free - size, b))
     used = np.zeros(len(capacity), np.int64)
@@ -50,7 +71,11 @@ def pack_block(sizes: Sequence[int], lengths: Sequence[int], overhead: int) -> t
 
 
 def pack_sequences(
-    documents: DataFrame, tokens: str = "tokens", lengths: Sequence[int] = LENGTHS, overhead: int = 64
+    documents: DataFrame,
+    tokens: str = "tokens",
+    lengths: Sequence[int] = LENGTHS,
+    overhead: int = 64,
+    doubling: int = 16_384,
 ) -> DataFrame:
     """Place documents of ``tokens`` tokens into sequences of the permitted ``lengths``.
 
@@ -59,6 +84,10 @@ def pack_sequences(
     n_tokens, bin_id, bin_length, bin_offset``. Documents with no tokens, or a null count,
     have one row whose bin columns are null.
 
+    A sequence of n tokens, filled or not, is taken to cost ``n + n * n / doubling + overhead``
+    in training: attention makes long ones dearer, and each has a fixed cost. Lengths are
+    chosen to keep the cost of a document's token low.
+
     Each task packs the rows that it reads in blocks, so nothing is shuffled, memory is
     bounded, and no key can be hot. A task that is run again gives the same bins, as long as
     its input comes in the same order.
@@ -83,7 +112,7 @@ def pack_sequences(
             nonlocal opened
             rows = pd.concat(waiting, ignore_index=True)
             full = rows["n_tokens"].to_numpy() > 0
-            bins, offsets, final = pack_block(rows["n_tokens"].to_numpy()[full], lengths, overhead)
+            bins, offsets, final = pack_block(rows["n_tokens"].to_numpy()[full], lengths, overhead, doubling)
             for name, values in (("bin_id", bins + opened), ("bin_length", final), ("bin_offset", offsets)):
                 column = pd.array([pd.NA] * len(rows), dtype="Int64")
                 column[full] = values
