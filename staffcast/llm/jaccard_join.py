@@ -28,8 +28,7 @@ seen, so the others are found by the differences that they share (``_alike``).
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,7 +38,7 @@ from pyspark.sql import functions as F
 
 from staffcast.llm.components import connected_components
 from staffcast.llm.words import mix, shingle_set
-from staffcast.session import cut_lineage, stored
+from staffcast.session import cut_lineage, scratch_path, session_setting, shuffles_dropped, stored
 from staffcast.sources.tables import read_table
 
 #: Buckets of the count sketch that rules out most candidates before whole sets are read.
@@ -48,6 +47,8 @@ SKETCH_BUCKETS = 64
 PARITY_WORDS = 4
 #: A key that more sets share than this counts as crowded.
 CROWDED = 32
+#: Parts in which pairs are compared on their whole sets, one after the other.
+SLICES = 4
 #: Bits of the broadcast filter that spares sets without a candidate (8 MB, whatever the input).
 FILTER_BITS = 26
 
@@ -311,10 +312,7 @@ def similar_sets(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, D
         )
 
     def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        with _small_batches(docs.sparkSession):
-            return cut_lineage(
-                _with_sets(pairs, sets).mapInArrow(lambda batches: _linked(batches, percent), "a bigint, b bigint")
-            )
+        return _with_sets(pairs, sets, lambda batches: _linked(batches, percent), "a bigint, b bigint")
 
     stars = postings.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     near = possible(stars)
@@ -336,26 +334,33 @@ def similar_sets(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, D
     return described.drop("sketch"), links.unionByName(linked(near.unionByName(_alike(crowds, sets, percent)), sets))
 
 
-@contextmanager
-def _small_batches(spark: SparkSession, rows: int = 500) -> Iterator[None]:
+def _small_batches(spark: SparkSession, rows: int = 500):
     """Hand fewer rows at once to Python while rows hold whole sets, so that they take little memory."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(rows))
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    return session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
 
 
 def _ends(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("a", "b")).alias("node"))
 
 
-def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    for side in "ab":
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
-    return pairs
+def _with_sets(
+    pairs: DataFrame, sets: DataFrame, compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """What ``compare`` finds in the pairs ``a, b`` with their whole sets ``set_a, set_b``.
+
+    A set travels with each of its pairs, which takes far more disk than the sets themselves. So the
+    pairs are compared in ``SLICES``, and each slice's shuffle files go before the next one starts.
+    """
+    spark = pairs.sparkSession
+    pairs = stored(pairs, "pairs")
+    found = scratch_path(spark, "compared-pairs")
+    with _small_batches(spark), shuffles_dropped(spark):
+        for i in range(SLICES):
+            some = pairs.where(F.pmod(F.xxhash64("a", "b"), F.lit(SLICES)) == i)
+            for side in "ab":
+                some = some.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+            some.mapInArrow(compare, schema).write.mode("append").parquet(found)
+    return spark.read.schema(schema).parquet(found)
 
 
 def _parities(shingles: np.ndarray) -> np.ndarray:
@@ -398,13 +403,10 @@ def _alike(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     common shingle also bound from below how much the sets differ, and so do their parities.
     """
     parities = [f"parity{i}" for i in range(PARITY_WORDS)]
-    with _small_batches(crowds.sparkSession):
-        listed = cut_lineage(
-            _with_sets(crowds, sets).mapInArrow(
-                lambda batches: _differences(batches, percent),
-                ", ".join(f"{c} bigint" for c in ("leader", "node", "part", "n", "d", *parities, "place", "shingle")),
-            )
-        )
+    columns = ("leader", "node", "part", "n", "d", *parities, "place", "shingle")
+    listed = _with_sets(
+        crowds, sets, lambda batches: _differences(batches, percent), ", ".join(f"{c} bigint" for c in columns)
+    )
     shorter = listed.where(f"place * {2 * percent} <= n * {100 - percent}")
     longer = listed.select("leader", "shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "part", "n", "d", "place", *parities)])
     odd = " + ".join(f"bit_count({c} ^ {c}_b)" for c in parities)

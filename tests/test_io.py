@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import io
 import os
+import time
 import tracemalloc
 import zipfile
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staffcast.session import cut_lineage, stored
 from staffcast.sources.csv_folder import scan_csv_folder
 from staffcast.sources.extract_store import DailyExtractStore, daily_extract_from_intervals, interval_rows, newest_per_interval
 from staffcast.sources.snapshots import publish_snapshot, read_snapshot, snapshot_label
@@ -291,3 +294,22 @@ def test_daily_load_from_csv_folder_writes_and_replaces_extract(spark, scratch_d
     broken = mapping.union(spark.createDataFrame([("missing_header", "missing_metric", "Yes")], mapping.schema))
     with pytest.raises(ValueError, match="missing_metric"):
         daily_extract_from_folder(spark, folder, broken, directory)
+
+
+def test_a_stored_table_leaves_no_shuffle_files(spark):
+    """They would add up over the steps of a long job, until the driver happens to collect garbage."""
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def files() -> set[str]:
+        return {f.name for folder in folders for f in Path(folder).rglob("shuffle_*.data")}
+
+    before = files()
+    sums = spark.range(100_000).groupBy((F.col("id") % 1000).alias("k")).count()
+    assert stored(sums, "sums").count() == 1000 and cut_lineage(sums).count() == 1000
+    names = {name.split("_")[1] for name in files() - before}
+    for _ in range(50):  # the files go in the background
+        if len(names) <= 2:  # those of the two counts above
+            break
+        time.sleep(0.2)
+        names = {name.split("_")[1] for name in files() - before}
+    assert len(names) <= 2
