@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from staffcast.operators.cleaning import clean_series
 from staffcast.operators.features import number_levels
-from staffcast.operators.forecasting import MODELS
+from staffcast.operators.forecasting import MODELS, ModelSettings, fit_model, series_code
 from staffcast.operators.recipe import FittedRecipe, Recipe
 from staffcast.plans import features, forecast, volume_series
 from staffcast.sources.artifacts import ArtifactStore, fingerprint
@@ -226,3 +226,19 @@ def test_many_uplift_rules_keep_the_lowest_priority_of_each_layer(spark):
     row = spark.createDataFrame([(day, 10.0), (dt.date(2025, 3, 9), 10.0), (None, 10.0)], "d date, v double")
     got = {r["d"]: r["out"] for r in with_adjusted(row, rules, "v", "d", "out").collect()}
     assert got == {day: 20.0, dt.date(2025, 3, 9): 10.0, None: 10.0}
+
+
+@pytest.mark.parametrize(("model", "role"), [("gbt", "model")])
+def test_trees_read_few_inputs_at_any_number_of_series(spark, model, role):
+    days = spark.range(300).selectExpr("concat('s', id) g", "explode(sequence(date'2024-01-01', date'2024-01-05')) d")
+    train = days.selectExpr("g", "d", "double(10 + day(d)) v")
+    fitted = fit_model(model, train, "g", "d", "v", ModelSettings(gbt_rounds=1, gbt_depth=2, forest_trees=2, forest_depth=2))
+    assert fitted.learners[role].stages[0].numFeatures < 60
+    unseen = spark.sql("select 'new' g, date'2024-01-06' d")
+    assert math.isfinite(fitted.predict(unseen).first()["prediction"])
+
+
+def test_trees_tell_every_series_apart(spark):
+    numbers = spark.range(5001).selectExpr("int(id) _level")
+    code = series_code(5000, 64)
+    assert len(code) == 3 and numbers.select(*code.values()).distinct().count() == 5001
