@@ -228,7 +228,7 @@ def test_many_uplift_rules_keep_the_lowest_priority_of_each_layer(spark):
     assert got == {day: 20.0, dt.date(2025, 3, 9): 10.0, None: 10.0}
 
 
-@pytest.mark.parametrize(("model", "role"), [("gbt", "model"), ("additive_boost", "boost")])
+@pytest.mark.parametrize(("model", "role"), [("gbt", "model"), ("random_forest", "model"), ("additive_boost", "boost")])
 def test_trees_read_few_inputs_at_any_number_of_series(spark, model, role):
     days = spark.range(300).selectExpr("concat('s', id) g", "explode(sequence(date'2024-01-01', date'2024-01-05')) d")
     train = days.selectExpr("g", "d", "double(10 + day(d)) v")
