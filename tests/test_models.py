@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from staffcast.operators.cleaning import clean_series
 from staffcast.operators.features import number_levels
-from staffcast.operators.forecasting import MODELS, ModelSettings, fit_model, series_code
+from staffcast.operators.forecasting import MODELS, ModelSettings, dealt_out, fit_model, series_code
 from staffcast.operators.recipe import FittedRecipe, Recipe
 from staffcast.plans import features, forecast, volume_series
 from staffcast.sources.artifacts import ArtifactStore, fingerprint
@@ -242,3 +242,9 @@ def test_trees_tell_every_series_apart(spark):
     numbers = spark.range(5001).selectExpr("int(id) _level")
     code = series_code(5000, 64)
     assert len(code) == 3 and numbers.select(*code.values()).distinct().count() == 5001
+
+
+def test_large_training_tables_get_more_partitions(spark):
+    rows = spark.range(1000).selectExpr("id % 7 g", "date_add(date'2024-01-01', int(id)) d")
+    few, many = (dealt_out(rows, "g", "d", ModelSettings(partition_rows=n)) for n in (1000, 50))
+    assert few.rdd.getNumPartitions() == 8 and many.rdd.getNumPartitions() == 20
