@@ -248,3 +248,18 @@ def test_large_training_tables_get_more_partitions(spark):
     rows = spark.range(1000).selectExpr("id % 7 g", "date_add(date'2024-01-01', int(id)) d")
     few, many = (dealt_out(rows, "g", "d", ModelSettings(partition_rows=n)) for n in (1000, 50))
     assert few.rdd.getNumPartitions() == 8 and many.rdd.getNumPartitions() == 20
+
+
+def test_trees_read_each_calendar_label_as_one_category(spark):
+    days = spark.range(3).selectExpr("concat('s', id) g", "explode(sequence(date'2024-01-01', date'2024-12-31')) d")
+    train = days.selectExpr("g", "d", "double(10 + day(d)) v")
+    fitted = fit_model("gbt", train, "g", "d", "v", ModelSettings(gbt_rounds=1, gbt_depth=2))
+    # 18 features of the calendar, 3 of time and the series
+    assert fitted.learners["model"].stages[0].numFeatures == 22
+
+
+def test_days_of_a_month_are_trained_on_side_by_side(spark):
+    rows = spark.range(20).selectExpr("id g", "explode(sequence(date'2024-01-01', date'2024-12-31')) d")
+    dealt = dealt_out(rows, "g", "d", ModelSettings()).withColumn("part", F.spark_partition_id())
+    assert dealt.groupBy("g", F.month("d")).agg(F.count_distinct("part").alias("n")).where("n > 1").count() == 0
+    assert dealt.select("part").distinct().count() == 8
