@@ -12,7 +12,9 @@ import datetime as dt
 import hashlib
 from dataclasses import dataclass
 from functools import cached_property
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ REPORT_FROM = dt.date(2025, 1, 1)
 REPORT_LAYERS = (1, 2)
 BASELINES = ("weekday_mean", "last_year")
 #: Raised whenever the inputs or learners of the models change, so that kept models are fitted anew.
-MODEL_FORMAT = 2
+MODEL_FORMAT = 3
 
 
 # ---------------------------------------------------------------------------
@@ -96,9 +98,16 @@ class Panel:
     def predict(
         self, rows: DataFrame, models: tuple[str, ...], settings: ModelSettings | None = None, all_history: bool = False
     ) -> DataFrame:
-        """``rows`` with one column of predictions for each model."""
-        for name in models:
-            rows = self.model(name, settings, all_history).predict(rows).withColumnRenamed("prediction", name)
+        """``rows`` with one column of predictions for each model.
+
+        Two models are fitted at a time, so that one keeps the cluster busy while the other plans its next step.
+        """
+        self.rows  # prepared before any fit asks for it
+        fit = inheritable_thread_target(self.spark)(lambda name: self.model(name, settings, all_history))
+        with ThreadPool(2) as pool:
+            fitted = pool.map(fit, models, chunksize=1)
+        for name, model in zip(models, fitted, strict=True):
+            rows = model.predict(rows).withColumnRenamed("prediction", name)
         return rows
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +12,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Values that blocks of ``session_setting`` found, by setting.
+_settings_held: dict[str, list[str | None]] = {}
+_settings_lock = threading.Lock()
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
@@ -47,13 +53,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a setting another value within a block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+    """Give a setting another value within a block.
+
+    Blocks of several threads may overlap; the last one to end brings back the value from before the first.
+    """
+    with _settings_lock:
+        held = _settings_held.setdefault(name, [])
+        held.append(spark.conf.get(name, None))
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+        with _settings_lock:
+            before = held.pop()
+            spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
 
 def shuffles_dropped(spark: SparkSession):

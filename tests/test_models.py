@@ -14,6 +14,7 @@ from staffcast.operators.features import number_levels
 from staffcast.operators.forecasting import MODELS, ModelSettings, dealt_out, fit_model, series_code
 from staffcast.operators.recipe import FittedRecipe, Recipe
 from staffcast.plans import features, forecast, volume_series
+from staffcast.session import session_setting
 from staffcast.sources.artifacts import ArtifactStore, fingerprint
 
 
@@ -263,3 +264,14 @@ def test_days_of_a_month_are_trained_on_side_by_side(spark):
     dealt = dealt_out(rows, "g", "d", ModelSettings()).withColumn("part", F.spark_partition_id())
     assert dealt.groupBy("g", F.month("d")).agg(F.count_distinct("part").alias("n")).where("n > 1").count() == 0
     assert dealt.select("part").distinct().count() == 8
+
+
+def test_overlapping_settings_end_with_the_first_value(spark):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    first, second = session_setting(spark, name, "3"), session_setting(spark, name, "3")
+    first.__enter__(), second.__enter__()
+    first.__exit__(None, None, None)
+    assert spark.conf.get(name) == "3"
+    second.__exit__(None, None, None)
+    assert spark.conf.get(name) == before
