@@ -7,8 +7,10 @@ import math
 import random
 
 import pytest
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
+from staffcast.operators import forecasting
 from staffcast.operators.cleaning import clean_series
 from staffcast.operators.features import number_levels
 from staffcast.operators.forecasting import MODELS, ModelSettings, dealt_out, fit_model, series_code
@@ -251,6 +253,18 @@ def test_large_training_tables_get_more_partitions(spark):
     assert few.rdd.getNumPartitions() == 8 and many.rdd.getNumPartitions() == 20
 
 
+def test_kernel_model_from_sums_equals_the_one_from_all_rows(spark):
+    days = spark.range(5).selectExpr("concat('s', id) g", "id", "explode(sequence(date'2024-01-01', date'2024-06-30')) d")
+    train = days.selectExpr("g", "d", "double((id + 1) * (10 + dayofweek(d) + month(d))) v")
+    s = ModelSettings(kernel_features=20)
+    fitted = fit_model("kernel", train, "g", "d", "v", s)
+    rows = forecasting._with_kernel(forecasting._prepare(fitted.recipe, train, s, "kernel", "v"), fitted.learners["scaler"], s)
+    ridge = LinearRegression(featuresCol="_kernel", labelCol="_label", regParam=s.kernel_reg, elasticNetParam=0.0).fit(rows)
+    ours = fitted.learners["model"].stages[0]
+    assert ours.coefficients.toArray() == pytest.approx(ridge.coefficients.toArray(), rel=1e-6, abs=1e-8)
+    assert ours.intercept == pytest.approx(ridge.intercept, rel=1e-6)
+
+
 def test_trees_read_each_calendar_label_as_one_category(spark):
     days = spark.range(3).selectExpr("concat('s', id) g", "explode(sequence(date'2024-01-01', date'2024-12-31')) d")
     train = days.selectExpr("g", "d", "double(10 + day(d)) v")
