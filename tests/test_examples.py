@@ -130,6 +130,19 @@ def test_weekday_aligned_date(spark, day, years, expected):
     assert got == expected
 
 
+def test_prior_year_lags_follow_aligned_dates_without_a_join(spark):
+    days = [dt.date(2015, 1, 1) + dt.timedelta(i) for i in range(4000) if i % 11]
+    rows = [(g, d, None if d.day == 5 else float(d.toordinal() + at)) for at, g in enumerate(("a", None)) for d in days]
+    df = spark.createDataFrame(rows, "g string, date date, v double")
+    years = range(1, 8)
+    out = ts.prior_year_lags(df, ["g"], "date", "v", years, lambda i: f"lag_{i}", fill_once=False)
+    assert "Join" not in out._jdf.queryExecution().toString()
+    aligned = df.select("g", "date", *[aligned_prior_date(F.col("date"), i).alias(f"lag_{i}") for i in years]).collect()
+    value = {(g, d): v for g, d, v in rows}
+    expected = {(r["g"], r["date"]): [value.get((r["g"], r[f"lag_{i}"])) for i in years] for r in aligned}
+    assert {(r["g"], r["date"]): [r[f"lag_{i}"] for i in years] for r in out.collect()} == expected
+
+
 def test_aligned_dates_keep_weekday(spark):
     days = spark.range(0, 3000).select(F.date_add(F.lit(D(2016, 1, 1)), F.col("id").cast("int")).alias("d"))
     out = days.select("d", F.explode(F.sequence(F.lit(1), F.lit(7))).alias("i")).withColumn(
