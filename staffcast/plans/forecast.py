@@ -106,6 +106,8 @@ class Panel:
         fit = inheritable_thread_target(self.spark)(lambda name: self.model(name, settings, all_history))
         with ThreadPool(2) as pool:
             fitted = pool.map(fit, models, chunksize=1)
+        # A prediction takes far longer than its few bytes suggest, so Spark would leave all rows to one or two tasks.
+        rows = rows.repartition(self.spark.sparkContext.defaultParallelism, GROUP, "date")
         for name, model in zip(models, fitted, strict=True):
             rows = model.predict(rows).withColumnRenamed("prediction", name)
         return rows

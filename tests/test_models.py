@@ -133,6 +133,13 @@ def test_volume_forecast_of_planted_series_and_reuse(spark, planted, monkeypatch
     )
 
 
+def test_predictions_are_spread_over_the_cluster(spark, planted):
+    days = spark.createDataFrame([("north", dt.date(2025, 7, d)) for d in range(1, 31)], "Staff_group string, date date")
+    rows = forecast.Panel(spark, planted).predict(days.coalesce(1), ())
+    assert rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(rows.collect()) == sorted(days.collect())
+
+
 def test_learned_leaderboard_scores_models_and_their_ensemble(spark, sf001, group_mean_mae):
     rows = {r["model"]: r for r in forecast.learned_leaderboard(spark, sf001, ("gbt", "random_forest")).collect()}
     assert set(rows) == {"gbt", "random_forest", "ensemble"}
