@@ -47,6 +47,10 @@ SKETCH_BUCKETS = 64
 PARITY_WORDS = 4
 #: A key that more sets share than this counts as crowded.
 CROWDED = 32
+#: So many sets of a crowded group tell which differences from its leader are common there.
+SAMPLE = 32
+#: Bytes that Spark hands to Python at once, so that batches of long texts or sets take little memory.
+BATCH_BYTES = 4_000_000
 #: Parts in which pairs are compared on their whole sets, one after the other.
 SLICES = 4
 #: Bits of the broadcast filter that spares sets without a candidate (8 MB, whatever the input).
@@ -262,6 +266,12 @@ def _node_filter(nodes: DataFrame) -> np.ndarray:
 
 
 def similar_sets(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """``described_and_linked``, with small batches in the Python tasks."""
+    with session_setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES)):
+        return described_and_linked(docs, size, percent)
+
+
+def described_and_linked(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Describe each document's shingle set, and link the sets.
 
     ``docs`` has ``doc_id`` and ``text``. Returns ``doc_id, n_shingles, node`` (equal sets
@@ -344,9 +354,13 @@ def _ends(pairs: DataFrame) -> DataFrame:
 
 
 def _with_sets(
-    pairs: DataFrame, sets: DataFrame, compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+    pairs: DataFrame,
+    sets: DataFrame,
+    compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+    of_a: DataFrame | None = None,
 ) -> DataFrame:
-    """What ``compare`` finds in the pairs ``a, b`` with their whole sets ``set_a, set_b``.
+    """What ``compare`` finds in the pairs ``a, b`` with their whole sets ``set_a, set_b`` and the columns of ``of_a``.
 
     A set travels with each of its pairs, which takes far more disk than the sets themselves. So the
     pairs are compared in ``SLICES``, and each slice's shuffle files go before the next one starts.
@@ -359,6 +373,8 @@ def _with_sets(
             some = pairs.where(F.pmod(F.xxhash64("a", "b"), F.lit(SLICES)) == i)
             for side in "ab":
                 some = some.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+            if of_a is not None:
+                some = some.join(of_a, "a")
             some.mapInArrow(compare, schema).write.mode("append").parquet(found)
     return spark.read.schema(schema).parquet(found)
 
@@ -373,14 +389,40 @@ def _parities(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _common_differences(group: pa.Table) -> pa.Table:
+    """Shingles in which several sets of a group differ from its leader ``a``, the most common ones last."""
+    leader = group.column("a")[0].as_py()
+    nodes, shingles = (group.column(c).to_pylist() for c in ("b", "shingles"))
+    sets = {b: np.frombuffer(s, np.uint64) for b, s in zip(nodes, shingles, strict=True)}
+    own = sets.pop(leader)
+    differ = [np.setxor1d(own, other, assume_unique=True) for other in sets.values()]
+    shingles, times = np.unique(np.concatenate([own[:0], *differ]), return_counts=True)
+    shingles, times = shingles[times > 1], times[times > 1]
+    common = shingles[np.argsort(times, kind="stable")].tobytes()
+    return pa.table({"a": pa.array([leader], pa.int64()), "common": pa.array([common], pa.binary())})
+
+
+def _common_last(differ: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """``differ`` with those in ``common`` at the end, in the order that they have there."""
+    place = np.full(len(differ), -1)
+    _, here, there = np.intersect1d(differ, common, assume_unique=True, return_indices=True)
+    place[here] = there
+    return differ[np.argsort(place, kind="stable")]
+
+
 def _differences(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """The first shingles that only one of leader and set has, those of the set before the leader's."""
+    """The first shingles that only one of leader and set has, the common ones of the group last.
+
+    Among the others those of the set come before the leader's.
+    """
     names = ["leader", "node", "part", "n", "d", *(f"parity{i}" for i in range(PARITY_WORDS)), "place", "shingle"]
     for batch in batches:
         rows, held = [], 0
-        for a, b, part, x, y in zip(*(batch.column(c) for c in ("a", "b", "part", "set_a", "set_b")), strict=True):
-            x, y = (np.frombuffer(s.as_py(), np.uint64) for s in (x, y))
-            differ = np.concatenate((np.setdiff1d(y, x, True), np.setdiff1d(x, y, True))).view(np.int64)
+        columns = (batch.column(c) for c in ("a", "b", "part", "set_a", "set_b", "common"))
+        for a, b, part, *shingles in zip(*columns, strict=True):
+            x, y, common = (np.frombuffer(s.as_py(), np.uint64) for s in shingles)
+            differ = np.concatenate((np.setdiff1d(y, x, True), np.setdiff1d(x, y, True)))
+            differ = _common_last(differ, common).view(np.int64)
             about = (a.as_py(), b.as_py(), part.as_py(), len(y), len(differ), *_parities(y))
             first = differ[: len(y) * (100 - percent) // percent + 1]
             rows.append([*(np.full(len(first), v, np.int64) for v in about), np.arange(len(first)), first])
@@ -398,14 +440,19 @@ def _alike(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     Linked sets of n shingles differ in at most k = n * (100 - percent) / percent of them,
     and so do their differences from the leader. With these in one order, the first k + 1 of
     the longer list and the first k / 2 + 1 of the shorter one have a shingle in common, if
-    the lists have any. Shingles that the leader lacks come first: they are mostly rare, since
-    the passage that brought a group together is the leader's as well. The places of the first
-    common shingle also bound from below how much the sets differ, and so do their parities.
+    the lists have any. Differences that are common in the group come last. Most of them are due to the
+    leader: where it has edits of its own, all other sets share these, and would all meet there. Any order finds
+    the same links, so a few sets of each group are enough to tell which differences are common. The places of the
+    first shared shingle also bound from below how much the sets differ, and so do their parities.
     """
+    order = F.row_number().over(Window.partitionBy("a").orderBy("b"))
+    some = crowds.where("a <> b").select("a", "b", order.alias("order")).where(F.col("order") <= SAMPLE).drop("order")
+    some = some.unionByName(crowds.select("a", F.col("a").alias("b")).distinct()).join(sets.withColumnRenamed("node", "b"), "b")
+    common = cut_lineage(some.groupBy("a").applyInArrow(_common_differences, "a bigint, common binary"))
     parities = [f"parity{i}" for i in range(PARITY_WORDS)]
     columns = ("leader", "node", "part", "n", "d", *parities, "place", "shingle")
     listed = _with_sets(
-        crowds, sets, lambda batches: _differences(batches, percent), ", ".join(f"{c} bigint" for c in columns)
+        crowds, sets, lambda batches: _differences(batches, percent), ", ".join(f"{c} bigint" for c in columns), common
     )
     shorter = listed.where(f"place * {2 * percent} <= n * {100 - percent}")
     longer = listed.select("leader", "shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "part", "n", "d", "place", *parities)])
